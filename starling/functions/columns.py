@@ -41,7 +41,7 @@ def sale_date(date_id: str | Column) -> Column:
     """
     c = _col(date_id)
     well_formed = (F.length(c) == 10) & c.rlike("^DT[0-9]{8}$")
-    day = F.try_to_date(F.substring(c, 3, 8), F.lit("yyyyMMdd"))
+    day = F.try_to_date(F.substring(c, 3, 8), "yyyyMMdd")
     return F.when(well_formed & (F.year(day) >= 1), day)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starling.plans import loads
+from starling.plans import audits, ingest, loads
 
 JOBS = {
     "dim_branch_type1_merge": loads.dim_branch_merge,
@@ -23,4 +23,23 @@ JOBS = {
     "replay_daily_dim_loads": loads.replay_daily_branch,
     "rebuild_star_from_history": loads.rebuild_from_history,
     "gold_catalog_setup": loads.gold_catalog,
+    "land_raw_to_staging": ingest.land_to_staging,
+    "extract_increment_by_mark": ingest.extract_by_mark,
+    "extract_by_arrival_time": ingest.extract_by_arrival,
+    "backfill_extract_range": ingest.extract_range,
+    "advance_mark": ingest.advance_mark,
+    "silver_enrich": ingest.silver_from_feed,
+    "silver_validate_quarantine": ingest.validate_to_silver,
+    "silver_partitioned_by_month": ingest.silver_by_month,
+    "member_change_classes": audits.member_change_classes,
+    "model_category_split": audits.model_category_split,
+    "fact_grain_count": audits.fact_grain_count,
+    "exact_duplicate_raw_rows": audits.exact_duplicate_rows,
+    "member_name_conflicts": audits.member_name_conflicts,
+    "late_rows_missed_by_mark": audits.late_rows_missed_by_mark,
+    "fact_key_orphans": audits.fact_key_orphans,
+    "dim_key_integrity_report": audits.dim_key_integrity,
+    "batch_reconciliation": audits.batch_reconciliation,
+    "fact_merge_changes": audits.fact_merge_changes,
+    "load_history_summary": audits.load_history_summary,
 }
