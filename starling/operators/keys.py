@@ -1,12 +1,13 @@
-"""Dense surrogate keys assigned in business-key order, without one big task.
-
-A global ``row_number()`` window sends every row through a single task.
-Here the members are range-partitioned on the ordering columns, so each
-partition holds one contiguous slice of the order, and every row records
-its partition and its position inside it. After a checkpoint fixes that
-layout, one small job counts the rows of each partition (one number per
-partition reaches the driver) and each row's key becomes the running total
-of the partitions before it plus its own position.
+"""Positions in a global or per-group order, without one big task.
+
+A ``row_number()`` window over everything, or over one large group, sends
+all those rows through a single task. Here rows are range-partitioned on
+the group and ordering columns, so each partition holds one contiguous
+slice of the order (a hot group simply spans many partitions), and every
+row records its partition and its position inside it. After a checkpoint
+fixes that layout, a small aggregate counts the rows of each group in each
+partition; a row's position is the count of its group's rows in earlier
+partitions plus its own position in its partition.
 """
 
 from __future__ import annotations
@@ -15,36 +16,72 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-_PART = "_key_part"
-_POS = "_key_pos"
+_PART = "_rank_part"
+_POS = "_rank_pos"
 
 # monotonically_increasing_id() keeps the partition index in the upper 31
 # bits and the row's position inside the partition in the lower 33 bits.
 _POSITION_BITS = 33
 
 
+def _ranged(df: DataFrame, order: list) -> DataFrame:
+    return (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_POS))
+        .checkpoint(eager=True)
+    )
+
+
+def _local_position() -> F.Column:
+    return F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), _POSITION_BITS)
+
+
 def number_densely(members: DataFrame, order_by: list[str], key: str, start_after: int = 0) -> DataFrame:
     """Adds ``key`` = start_after + 1, 2, ... in ascending ``order_by`` order.
 
-    ``order_by`` must be unique over ``members``. The result is the same for
-    any number of partitions.
+    ``order_by`` must be unique over ``members``. Only one count per
+    partition reaches the driver. The result is the same for any number of
+    partitions.
     """
-    ordered = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = (
-        members.repartitionByRange(*ordered)
-        .sortWithinPartitions(*ordered)
-        .select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_POS))
-        .checkpoint(eager=True)
-    )
+    ranged = _ranged(members, [F.col(c).asc_nulls_first() for c in order_by])
     sizes = dict(ranged.groupBy(_PART).agg(F.count(F.lit(1))).collect())
     n_parts = max(sizes) + 1 if sizes else 0
-    counts = [sizes.get(p, 0) for p in range(n_parts)]
-    before = [0, *accumulate(counts)][:n_parts]
-    offsets = F.array(*[F.lit(int(start_after) + o).cast("long") for o in before]) if before else None
-    position = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), _POSITION_BITS)
-    first = F.element_at(offsets, F.col(_PART) + 1) if offsets is not None else F.lit(int(start_after)).cast("long")
-    return ranged.withColumn(key, (first + position + 1).cast("long")).drop(_PART, _POS)
+    before = [0, *accumulate(sizes.get(p, 0) for p in range(n_parts))][:n_parts]
+    if before:
+        first = F.element_at(F.array(*[F.lit(int(start_after) + o).cast("long") for o in before]), F.col(_PART) + 1)
+    else:
+        first = F.lit(int(start_after)).cast("long")
+    return ranged.withColumn(key, (first + _local_position() + 1).cast("long")).drop(_PART, _POS)
+
+
+def position_within(df: DataFrame, groups: list[str], order: list, position: str, size: str | None = None) -> DataFrame:
+    """Adds the 1-based ``position`` of each row in ``order`` within its group.
+
+    Ties are broken arbitrarily but each position is used once. With
+    ``size`` the group's row count is added too. The per-partition counts
+    stay on the cluster: there is one row per group and partition it spans.
+    """
+    keys = [F.col(g).asc_nulls_first() for g in groups]
+    ranged = _ranged(df, keys + order)
+    counts = ranged.groupBy(_PART, *groups).agg(F.count(F.lit(1)).alias("_n"))
+    by_part = Window.partitionBy(*groups).orderBy(_PART)
+    offsets = counts.select(
+        F.col(_PART).alias("_o_part"),
+        *[F.col(g).alias(f"_o_{i}") for i, g in enumerate(groups)],
+        (F.sum("_n").over(by_part) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(Window.partitionBy(*groups)).alias("_size"),
+    )
+    on = [F.col(_PART) == F.col("_o_part")] + [F.col(g).eqNullSafe(F.col(f"_o_{i}")) for i, g in enumerate(groups)]
+    joined = ranged.join(offsets, on, "inner")
+    out = joined.select(
+        *df.columns,
+        (F.col("_before") + _local_position() + 1).alias(position),
+        "_size",
+    )
+    return out.withColumnRenamed("_size", size) if size else out.drop("_size")
 
 
 def greatest_key(dim: DataFrame, key: str) -> int:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starling.plans import audits, ingest, loads
+from starling.plans import audits, ingest, loads, reports
 
 JOBS = {
     "dim_branch_type1_merge": loads.dim_branch_merge,
@@ -42,4 +42,23 @@ JOBS = {
     "batch_reconciliation": audits.batch_reconciliation,
     "fact_merge_changes": audits.fact_merge_changes,
     "load_history_summary": audits.load_history_summary,
+    "revenue_by_branch": reports.revenue_by_branch,
+    "revenue_by_category_month": reports.revenue_by_category_month,
+    "top_dealers_per_branch": reports.top_dealers_per_branch,
+    "top_models_by_units": reports.top_models_by_units,
+    "daily_revenue_running_total": reports.daily_revenue_running_total,
+    "monthly_revenue_growth": reports.monthly_revenue_growth,
+    "branch_revenue_share": reports.branch_revenue_share,
+    "dealer_branch_coverage": reports.dealer_branch_coverage,
+    "revenue_per_unit_median_by_category": reports.revenue_per_unit_median,
+    "denormalized_sales_view": reports.denormalized_sales,
+    "revenue_rollup_category_model": reports.revenue_rollup_category_model,
+    "refund_totals_by_branch": reports.refund_totals_by_branch,
+    "member_activity_span": reports.member_activity_span,
+    "dealer_monthly_rank": reports.dealer_monthly_rank,
+    "weekday_revenue_profile": reports.weekday_revenue_profile,
+    "approx_distinct_models_per_branch": reports.approx_models_per_branch,
+    "approx_revenue_quantiles_by_category": reports.approx_revenue_quantiles,
+    "heavy_hitter_branches": reports.heavy_hitter_branches,
+    "approx_distinct_grains_per_month": reports.approx_grains_per_month,
 }

@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 from pathlib import Path
@@ -50,6 +51,8 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return _norm_value(v.item())
     return v
