@@ -66,19 +66,22 @@ def position_within(df: DataFrame, groups: list[str], order: list, position: str
     """
     keys = [F.col(g).asc_nulls_first() for g in groups]
     ranged = _ranged(df, keys + order)
-    counts = ranged.groupBy(_PART, *groups).agg(F.count(F.lit(1)).alias("_n"))
+    # A partition may end one group and start the next, so each group's
+    # slice of a partition is located by its first position in it.
+    counts = ranged.groupBy(_PART, *groups).agg(F.count(F.lit(1)).alias("_n"), F.min(_POS).alias("_first"))
     by_part = Window.partitionBy(*groups).orderBy(_PART)
     offsets = counts.select(
         F.col(_PART).alias("_o_part"),
         *[F.col(g).alias(f"_o_{i}") for i, g in enumerate(groups)],
         (F.sum("_n").over(by_part) - F.col("_n")).alias("_before"),
         F.sum("_n").over(Window.partitionBy(*groups)).alias("_size"),
+        "_first",
     )
     on = [F.col(_PART) == F.col("_o_part")] + [F.col(g).eqNullSafe(F.col(f"_o_{i}")) for i, g in enumerate(groups)]
     joined = ranged.join(offsets, on, "inner")
     out = joined.select(
         *df.columns,
-        (F.col("_before") + _local_position() + 1).alias(position),
+        (F.col("_before") + (F.col(_POS) - F.col("_first")) + 1).alias(position),
         "_size",
     )
     return out.withColumnRenamed("_size", size) if size else out.drop("_size")
