@@ -9,11 +9,17 @@ from __future__ import annotations
 
 from importlib import resources
 
+# Jobs that must end in exactly the state another job reaches: a refresh
+# resumed after a failure equals one that never stopped.
+SAME_RESULT_AS = {"star_restart_after_failure": "star_refresh"}
+
 
 def reference_sql(name: str) -> str:
-    return resources.files("starling.plans").joinpath("sql", f"{name}.sql").read_text()
+    own = SAME_RESULT_AS.get(name, name)
+    return resources.files("starling.plans").joinpath("sql", f"{own}.sql").read_text()
 
 
 def reference_names() -> list[str]:
     folder = resources.files("starling.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    names = {p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")}
+    return sorted(names | {alias for alias, own in SAME_RESULT_AS.items() if own in names})
