@@ -10,8 +10,13 @@ from __future__ import annotations
 from importlib import resources
 
 # Jobs that must end in exactly the state another job reaches: a refresh
-# resumed after a failure equals one that never stopped.
-SAME_RESULT_AS = {"star_restart_after_failure": "star_refresh"}
+# resumed after a failure equals one that never stopped, and a stream that
+# has taken in every file equals the batch job it replaces.
+SAME_RESULT_AS = {
+    "star_restart_after_failure": "star_refresh",
+    "stream_raw_to_silver": "silver_enrich",
+    "stream_extract_to_bronze": "extract_by_arrival_time",
+}
 
 
 def reference_sql(name: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from starling.plans import audits, ingest, loads, reports
+from starling.streaming import jobs as streams
 
 JOBS = {
     "dim_branch_type1_merge": loads.dim_branch_merge,
@@ -61,4 +62,12 @@ JOBS = {
     "approx_revenue_quantiles_by_category": reports.approx_revenue_quantiles,
     "heavy_hitter_branches": reports.heavy_hitter_branches,
     "approx_distinct_grains_per_month": reports.approx_grains_per_month,
+    "stream_raw_to_silver": streams.raw_to_silver,
+    "stream_extract_to_bronze": streams.extract_to_bronze,
+    "stream_dim_branch_upsert": streams.dim_branch_upsert,
+    "stream_fact_upsert": streams.fact_upsert,
+    "stream_daily_revenue_late_cutoff": streams.daily_revenue_late_cutoff,
+    "stream_late_row_quarantine": streams.late_row_quarantine,
+    "stream_dedupe_resent_rows": streams.dedupe_resent_rows,
+    "stream_branch_revenue_totals": streams.branch_revenue_totals,
 }
