@@ -239,3 +239,75 @@ def load_history_summary(spark: SparkSession, folder: str) -> DataFrame:
         "source_name", "runs", "failed_runs", "current_mark", "last_success",
         (F.col("runs") - F.col("_distinct")).alias("repeated_runs"),
     )
+
+
+def model_category_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold model rows whose stored category is not the one their id gives.
+
+    A Type 1 merge rewrites the category of every member in a batch, so a
+    mismatch marks a row no merge has touched since it was written wrong.
+    """
+    dim = read_given(spark, folder, GIVEN_GOLD["dim_model"]).where(F.col("model_id").isNotNull())
+    derived = category_of("model_id")
+    return dim.where(~F.col("model_category").eqNullSafe(derived)).select(
+        "model_id", "model_category", derived.alias("derived_category"), "dim_model_key"
+    )
+
+
+def dim_key_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gold dimension: distinct keys, their span, and the holes in it.
+
+    ``gaps`` counts runs of missing keys between the smallest and greatest
+    key, ``missing_keys`` the keys in those runs. A run starts after every
+    key k below the greatest whose successor k + 1 is unused, found by
+    joining the key set with itself shifted by one, so no ordering of all
+    keys through one task is needed.
+    """
+    parts = []
+    for dim in DIMENSIONS:
+        sk = dim.surrogate_key
+        keys = read_given(spark, folder, GIVEN_GOLD[dim.name]).where(F.col(sk).isNotNull()).select(F.col(sk).alias("k")).distinct()
+        successors = keys.select((F.col("k") - 1).alias("k"), F.lit(True).alias("_has_next"))
+        flagged = keys.join(successors, "k", "left")
+        parts.append(
+            flagged.agg(
+                F.count(F.lit(1)).alias("distinct_keys"),
+                F.min("k").alias("min_key"),
+                F.max("k").alias("max_key"),
+                F.count(F.when(F.col("_has_next").isNull(), 1)).alias("_open"),
+            ).select(
+                F.lit(dim.name).alias("dim_name"),
+                "distinct_keys",
+                "min_key",
+                "max_key",
+                F.greatest(F.col("_open") - 1, F.lit(0)).alias("gaps"),
+                F.coalesce(F.col("max_key") - F.col("min_key") + 1 - F.col("distinct_keys"), F.lit(0)).alias("missing_keys"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def id_variant_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the feed that differ only in case or surrounding blanks.
+
+    Ids are matched exactly, so 'br0000017' and 'BR0000017 ' become
+    separate members; this lists every such family with its spellings and
+    rows, per id column.
+    """
+    feed = read_feed(spark, folder)
+    parts = []
+    for kind, col in (("branch", "Branch_ID"), ("dealer", "Dealer_ID"), ("model", "Model_ID")):
+        per_id = feed.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+        folded = F.upper(F.trim(F.col(col)))
+        families = per_id.groupBy(folded.alias("folded_id")).agg(
+            F.count(F.lit(1)).alias("spellings"), F.sum("_rows").alias("sale_rows")
+        )
+        parts.append(
+            families.where(F.col("spellings") >= 2).select(
+                F.lit(kind).alias("member_type"), "folded_id", "spellings", "sale_rows"
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

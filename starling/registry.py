@@ -43,6 +43,9 @@ JOBS = {
     "batch_reconciliation": audits.batch_reconciliation,
     "fact_merge_changes": audits.fact_merge_changes,
     "load_history_summary": audits.load_history_summary,
+    "model_category_mismatch": audits.model_category_mismatch,
+    "dim_key_gaps": audits.dim_key_gaps,
+    "id_variant_collisions": audits.id_variant_collisions,
     "revenue_by_branch": reports.revenue_by_branch,
     "revenue_by_category_month": reports.revenue_by_category_month,
     "top_dealers_per_branch": reports.top_dealers_per_branch,
