@@ -62,6 +62,45 @@ def merge_fact(target: DataFrame, rows: DataFrame, dims: dict[str, DataFrame]) -
     return upsert_grain(target.select(*FACT_COLUMNS), source, SALES.grain, list(SALES.measures)).select(*FACT_COLUMNS)
 
 
+# The fact is stored in blocks of this many consecutive date keys (about a
+# month of sale days), so a merge rewrites only the blocks its batch touches.
+DATE_KEYS_PER_BLOCK = 32
+BLOCK = "date_block"
+
+
+def date_block(date_key: str | F.Column = "dim_date_key") -> F.Column:
+    """The storage block of a date key; NULL keys share block -1."""
+    k = F.col(date_key) if isinstance(date_key, str) else date_key
+    return F.coalesce(F.floor(k / F.lit(DATE_KEYS_PER_BLOCK)), F.lit(-1)).cast("long")
+
+
+def with_block(fact: DataFrame) -> DataFrame:
+    return fact.select(*FACT_COLUMNS, date_block().alias(BLOCK))
+
+
+def touched_blocks(rows: DataFrame, dim_date: DataFrame) -> list[int]:
+    """The blocks a merge of ``rows`` writes to, from their distinct Date_IDs.
+
+    The date dimension must already hold every Date_ID of ``rows``; a NULL
+    or unknown Date_ID resolves to block -1. Only one small value per block
+    reaches the driver.
+    """
+    days = rows.select("Date_ID").distinct()
+    lookup = dim_date.where(F.col("date_id").isNotNull()).select(F.col("date_id").alias("Date_ID"), "dim_date_key")
+    blocks = days.join(lookup, "Date_ID", "left").select(date_block().alias(BLOCK)).distinct()
+    return sorted(int(r[0]) for r in blocks.collect())
+
+
+def merge_fact_blocks(target: DataFrame, rows: DataFrame, dims: dict[str, DataFrame], blocks: list[int]) -> DataFrame:
+    """The new contents of ``blocks`` after upserting ``rows``.
+
+    ``target`` is the stored fact with its block column; only the touched
+    blocks are read (the filter prunes whole partitions) and merged.
+    """
+    current = target.where(F.col(BLOCK).isin(blocks))
+    return with_block(merge_fact(current, rows, dims))
+
+
 def repair_fact(fact: DataFrame) -> DataFrame:
     """The fact with each grain once, keeping its greatest row."""
     return reduce_grain(fact)

@@ -117,7 +117,7 @@ def star_restart(spark: SparkSession, folder: str) -> DataFrame:
 def fact_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The fact with each grain once, written anew and the table repointed."""
     star = Star.fresh(spark, "repair").attach_given(folder, [SALES.name])
-    return star.wh.publish(SALES.name, repair_fact(star.fact()))
+    return star.publish_fact(repair_fact(star.fact()))
 
 
 def fact_backfill_late(spark: SparkSession, folder: str) -> DataFrame:

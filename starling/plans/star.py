@@ -20,7 +20,7 @@ from starling.carsales import DIMENSIONS, FACT_COLUMNS, GIVEN_GOLD, GOLD_TABLES,
 from starling.operators.enrich import enrich
 from starling.operators.extract import above_mark
 from starling.plans.dimensions import empty_dimension, merge_dimension, replay_batches
-from starling.plans.fact import empty_fact, merge_fact, reduce_grain, resolve_keys
+from starling.plans.fact import BLOCK, empty_fact, merge_fact, merge_fact_blocks, reduce_grain, resolve_keys, touched_blocks, with_block
 from starling.session import scratch_root
 from starling.sources.marks import HISTORY_SCHEMA, current_mark, last_success, run_row
 from starling.sources.tables import table_path, write_parquet
@@ -77,7 +77,13 @@ class Star:
         return {d.name: self.dimension(d.name) for d in DIMENSIONS}
 
     def fact(self) -> DataFrame:
-        return self.wh.table(SALES.name) if self.wh.exists(SALES.name) else empty_fact(self.spark)
+        """The fact's columns, without the storage block."""
+        return self.wh.table(SALES.name).select(*FACT_COLUMNS) if self.wh.exists(SALES.name) else empty_fact(self.spark)
+
+    def publish_fact(self, fact: DataFrame) -> DataFrame:
+        """Write the whole fact anew, stored in date-key blocks."""
+        self.wh.publish(SALES.name, with_block(fact), [BLOCK])
+        return self.fact()
 
     def record_mark(self, last_load: str | None) -> DataFrame:
         """Append a successful run with ``last_load`` to the load history."""
@@ -104,8 +110,19 @@ class Star:
         return self.dimensions()
 
     def merge_fact(self, rows: DataFrame) -> DataFrame:
-        """Upsert ``rows`` into the fact through the published dimensions."""
-        return self.wh.publish(SALES.name, merge_fact(self.fact(), rows, self.dimensions()))
+        """Upsert ``rows`` into the fact through the published dimensions.
+
+        A fact stored in blocks has only the blocks the batch touches read,
+        merged and repointed; any other fact (a delivered one, say) is
+        merged whole and stored in blocks from then on.
+        """
+        dims = self.dimensions()
+        if BLOCK not in self.wh.partition_columns(SALES.name):
+            return self.publish_fact(merge_fact(self.fact(), rows, dims))
+        blocks = touched_blocks(rows, dims["dim_date"])
+        merged = merge_fact_blocks(self.wh.table(SALES.name), rows, dims, blocks)
+        self.wh.publish_partitions(SALES.name, merged, BLOCK, blocks)
+        return self.fact()
 
     def refresh(self, feed: DataFrame, stop_after: str | None = None) -> DataFrame:
         """Load the increment above the mark into all five tables, then move the mark.
@@ -137,7 +154,7 @@ class Star:
         bronze = self.land_bronze(rows, "history")
         silver = self.publish_silver(bronze)
         dims = self.merge_dimensions(silver)
-        self.wh.publish(SALES.name, reduce_grain(resolve_keys(silver, dims)))
+        self.publish_fact(reduce_grain(resolve_keys(silver, dims)))
         self.record_mark(mark)
         return self.summary()
 
@@ -154,7 +171,7 @@ class Star:
         silver = self.publish_silver(bronze)
         for dim in DIMENSIONS:
             self.wh.publish(dim.name, replay_batches(empty_dimension(self.spark, dim), silver, dim, month))
-        self.wh.publish(SALES.name, reduce_grain(resolve_keys(silver, self.dimensions())))
+        self.publish_fact(reduce_grain(resolve_keys(silver, self.dimensions())))
         self.record_mark(bronze.agg(F.max("Date_ID")).first()[0])
         return self.wh.table(DIMENSIONS[0].name)
 

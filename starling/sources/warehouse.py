@@ -67,6 +67,38 @@ class Warehouse:
         self.repoint(table, path, partition_by)
         return self.table(table)
 
+    def partition_columns(self, table: str) -> list[str]:
+        if not self.exists(table):
+            return []
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.schema}.{table}") if c.isPartition]
+
+    def publish_partitions(self, table: str, df: DataFrame, column: str, values: list) -> DataFrame:
+        """Replace only the partitions ``column = v`` for ``v`` in ``values``.
+
+        ``df`` holds the complete new rows of exactly those partitions, and
+        each of them has at least one row. They are written to a fresh
+        folder; each existing partition is then moved to its new subfolder
+        and new partitions are added. Every other partition keeps its files,
+        so the cost follows the batch, not the table.
+        """
+        path = self.new_version_path(table)
+        write_parquet(df, path, [column])
+        existing = {
+            r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
+        }
+        added = []
+        for v in sorted(set(values)):
+            spec = f"{column}={int(v)}"
+            where = f"{path}/{spec}"
+            if str(int(v)) in existing:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION ({spec}) SET LOCATION '{_quote(where)}'")
+            else:
+                added.append(f"PARTITION ({spec}) LOCATION '{_quote(where)}'")
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {' '.join(added)}")
+        self.spark.catalog.refreshTable(f"{self.schema}.{table}")
+        return self.table(table)
+
     def repoint(self, table: str, path: str, partition_by: list[str] | None = None) -> None:
         if self.exists(table) and not partition_by:
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{_quote(path)}'")
