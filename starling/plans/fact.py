@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from starling.carsales import FACT_COLUMNS, SALES
 from starling.functions import revenue_per_unit
 from starling.operators.dedupe import keep_greatest
+from starling.operators.lookup import lookup_join
 from starling.operators.merge import upsert_grain
 
 FACT_SCHEMA = T.StructType(
@@ -29,9 +30,9 @@ def resolve_keys(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Swap the four business ids for surrogate keys with left lookups.
 
     An id matching k dimension rows gives k rows; a NULL or unknown id gives
-    a NULL key, and the sale is kept. Dimensions are small next to the
-    fact, so adaptive execution turns these lookups into broadcast joins
-    when their measured size allows, and splits skewed partitions otherwise.
+    a NULL key, and the sale is kept. A dimension within the broadcast
+    bound is broadcast, so the rows are never shuffled for the lookup;
+    a larger one is shuffle-joined with skewed partitions split.
     """
     out = rows.select(
         "Branch_ID", "Dealer_ID", "Model_ID", "Date_ID", "Revenue", "Units_Sold",
@@ -41,7 +42,7 @@ def resolve_keys(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         lookup = dims[dim.name].where(F.col(dim.business_key).isNotNull()).select(
             F.col(dim.business_key).alias("_lookup_id"), F.col(dim.surrogate_key)
         )
-        out = out.join(lookup, out[dim.source_key] == lookup["_lookup_id"], "left").drop("_lookup_id")
+        out = lookup_join(out, lookup, out[dim.source_key] == lookup["_lookup_id"]).drop("_lookup_id")
     return out.select(*FACT_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from starling.carsales import BRANCH, DEALER, DATE, GIVEN_GOLD, MODEL, SALES
 from starling.functions import category_of, month_prefix, revenue_per_unit, sale_date
 from starling.operators.keys import position_within
+from starling.operators.lookup import lookup_join
 from starling.operators.sketches import approx_distinct, approx_quantiles
 from starling.session import scratch_root
 from starling.sources.tables import read_feed, read_given, write_parquet
@@ -142,7 +143,7 @@ def denormalized_sales(spark: SparkSession, folder: str, output: str | None = No
     for dim in (BRANCH, DEALER, MODEL, DATE):
         t = read_given(spark, folder, GIVEN_GOLD[dim.name]).where(F.col(dim.surrogate_key).isNotNull())
         t = t.withColumnRenamed(dim.surrogate_key, f"_{dim.surrogate_key}")
-        out = out.join(t, out[dim.surrogate_key] == t[f"_{dim.surrogate_key}"], "left")
+        out = lookup_join(out, t, out[dim.surrogate_key] == t[f"_{dim.surrogate_key}"])
     view = out.select(
         "Revenue", "Units_Sold", "RevPerUnit", "branch_id", "BranchName", "dealer_id", "DealerName",
         "model_id", "model_category", "date_id",

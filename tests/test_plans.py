@@ -48,3 +48,22 @@ def test_batch_plans_stay_in_the_jvm(spark, sf01, capsys, job):
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
     # Per-row work never funnels through one task.
     assert "SinglePartition" not in plan
+
+
+def test_lookups_broadcast_only_within_the_bound(spark, sf01, capsys, monkeypatch):
+    from starling.operators import lookup
+
+    feed = read_feed(spark, sf01).where("Date_ID > 'DT20231201'")
+    dims = {d.name: read_given(spark, sf01, f"gold_{d.name}") for d in DIMENSIONS}
+    small = fact_source(feed, dims)
+    assert "BroadcastHashJoin" in plan_of(small, capsys)
+    expected = sorted(map(tuple, small.collect()), key=str)
+    monkeypatch.setattr(lookup, "BROADCAST_MAX_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = fact_source(feed, dims)
+        plan = plan_of(shuffled, capsys)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert sorted(map(tuple, shuffled.collect()), key=str) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
