@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,11 +131,39 @@ def first_arrivals(current: DataFrame, batch: DataFrame) -> DataFrame:
     return both.groupBy(*RECORD_COLUMNS).agg(F.min("landed_at").alias("landed_at")).select(*RAW_COLUMNS)
 
 
+# Records are stored by sale day: copies of a record share their Date_ID, so
+# a batch only ever changes the days it holds. Ids that are not a well-formed
+# day share block -1.
+RECORD_DAY = "record_day"
+
+
+def record_day() -> Column:
+    return F.when(F.col("Date_ID").rlike("^DT[0-9]{8}$"), F.substring("Date_ID", 3, 8).cast("long")).otherwise(F.lit(-1))
+
+
+def dedupe_handler(star: Star, table: str = "sale_records") -> Callable[[DataFrame, int], None]:
+    """Per micro-batch: fold the batch into the stored first arrivals of the days it touches."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = star.land_bronze(batch, f"batch-{batch_id}")
+        days = sorted(r[0] for r in rows.select(record_day()).distinct().collect())
+        if not days:
+            return
+        if not star.wh.exists(table):
+            merged = first_arrivals(star.spark.createDataFrame([], RAW_SCHEMA), rows)
+            star.wh.publish(table, merged.withColumn(RECORD_DAY, record_day()), [RECORD_DAY])
+            return
+        current = star.wh.table(table).where(F.col(RECORD_DAY).isin(days))
+        merged = first_arrivals(current, rows).withColumn(RECORD_DAY, record_day())
+        star.wh.publish_partitions(table, merged, RECORD_DAY, days)
+
+    return handle
+
+
 def dedupe_resent_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sale records without their re-sent copies, each with its first arrival time."""
     star = _star(spark, "stream-dedupe")
-    handle = _republish(star, "sale_records", first_arrivals, RAW_SCHEMA)
-    for_each_batch(_feed(spark, folder), handle, f"{star.wh.root}/_checkpoint")
+    for_each_batch(_feed(spark, folder), dedupe_handler(star), f"{star.wh.root}/_checkpoint")
     return star.wh.table("sale_records").select(*RAW_COLUMNS)
 
 

@@ -105,3 +105,17 @@ def test_first_arrival_is_kept_whatever_the_batch_order(spark):
     merged = first_arrivals(first_arrivals(empty, late), early)
     got = sorted((r.Revenue, r.landed_at.replace(tzinfo=None)) for r in merged.select("Revenue", F.col("landed_at")).collect())
     assert len(got) == 2 and all(t.month == 1 for _, t in got)
+
+
+def test_dedupe_stream_rewrites_only_touched_days(spark, tmp_path):
+    from starling.streaming.jobs import RECORD_DAY, dedupe_handler
+
+    feed = tmp_path / "feed"
+    _write(feed, "f1.parquet", [_row("B", 1, "DT20230101", _at(2023, 3, 1)), _row("B", 2, "DT20230102", _at(2023, 1, 2)), _row("B", 3, None, _at(2023, 1, 2))])
+    # The earlier copy of the first record arrives in a later file.
+    _write(feed, "f2.parquet", [_row("B", 1, "DT20230101", _at(2023, 1, 1)), _row("B", 3, None, _at(2023, 1, 9))])
+    star = Star.fresh(spark, "test-dedupe")
+    for_each_batch(feed_stream(spark, str(feed), files_per_trigger=1), dedupe_handler(star), str(tmp_path / "ckpt"))
+    got = sorted((r.Revenue, r.landed_at.month, r.landed_at.day) for r in star.wh.table("sale_records").collect())
+    assert got == [(1, 1, 1), (2, 1, 2), (3, 1, 2)]
+    assert RECORD_DAY in star.wh.partition_columns("sale_records")
