@@ -94,8 +94,11 @@ def silver_by_month(spark: SparkSession, folder: str, output: str | None = None)
     """
     path = output or f"{scratch_root(spark, 'silver-month')}/silver"
     rows = with_sale_month(enrich(read_feed(spark, folder)))
+    # Range partitioning on (month, day, arrival) keeps each task's rows in
+    # one or two month folders, so few files are written, while a large
+    # month is still spread over many tasks instead of one.
     (
-        rows.repartition("sale_month")
+        rows.repartitionByRange("sale_month", "Date_ID", "landed_at")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("sale_month")

@@ -11,10 +11,18 @@ from starling.functions import category_of, month_prefix, revenue_per_unit, sale
 from starling.operators.keys import position_within
 from starling.operators.lookup import lookup_join
 from starling.operators.sketches import approx_distinct, approx_quantiles
-from starling.session import scratch_root
+from starling.session import ensure_checkpoint_dir, scratch_root
 from starling.sources.tables import read_feed, read_given, write_parquet
 
 
+def _per_branch(spark: SparkSession, totals: DataFrame) -> DataFrame:
+    """Per-branch totals written to the checkpoint area, so the feed is
+    scanned once for both the totals and their grand total. One row per
+    branch, however many sales."""
+    ensure_checkpoint_dir(spark)
+    return totals.checkpoint()
+
+
 def _sum0(c: str) -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("long")
 
@@ -100,11 +108,10 @@ def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def branch_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch's revenue and its share of the total."""
-    per_branch = read_feed(spark, folder).groupBy("Branch_ID").agg(_sum0("Revenue").alias("revenue"))
-    total = per_branch.agg(F.sum("revenue")).scalar()
-    return per_branch.select(
-        "Branch_ID", "revenue", F.when(total != 0, F.col("revenue") / total).cast("double").alias("share")
-    )
+    per_branch = _per_branch(spark, read_feed(spark, folder).groupBy("Branch_ID").agg(_sum0("Revenue").alias("revenue")))
+    total = per_branch.agg(F.sum("revenue")).first()[0] or 0
+    share = F.col("revenue") / F.lit(total) if total != 0 else F.lit(None)
+    return per_branch.select("Branch_ID", "revenue", share.cast("double").alias("share"))
 
 
 def dealer_branch_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,10 +229,10 @@ def heavy_hitter_branches(spark: SparkSession, folder: str, threshold: float = 0
     Per-branch counts combine map-side, so they are exact at the cost of a
     sketch; only branches at or above the threshold are returned.
     """
-    counts = read_feed(spark, folder).groupBy("Branch_ID").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = counts.agg(F.sum("approx_rows")).scalar()
-    return counts.where(F.col("approx_rows") >= F.lit(threshold) * total).select(
-        "Branch_ID", "approx_rows", (F.col("approx_rows") / total).cast("double").alias("share")
+    counts = _per_branch(spark, read_feed(spark, folder).groupBy("Branch_ID").agg(F.count(F.lit(1)).alias("approx_rows")))
+    total = counts.agg(F.sum("approx_rows")).first()[0] or 0
+    return counts.where(F.col("approx_rows") >= F.lit(threshold * total)).select(
+        "Branch_ID", "approx_rows", (F.col("approx_rows") / F.lit(max(total, 1))).cast("double").alias("share")
     )
 
 
