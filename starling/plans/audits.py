@@ -16,7 +16,7 @@ from starling.carsales import BRANCH, DIMENSIONS, GIVEN_GOLD, GRAIN_IDS, SALES,
 from starling.functions import category_of, latest
 from starling.operators.dedupe import exact_copies, grain_counts, keep_greatest
 from starling.operators.extract import above_mark, late_behind_mark
-from starling.plans.dimensions import members_of, merge_dimension
+from starling.plans.dimensions import members_by_dimension, members_of, merge_members
 from starling.plans.fact import fact_source
 from starling.plans.star import Star
 from starling.sources.marks import current_mark, last_success
@@ -201,7 +201,8 @@ def fact_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
     """
     star = Star.fresh(spark, "preview").attach_given(folder)
     inc = _increment(spark, folder)
-    dims = {d.name: merge_dimension(star.dimension(d.name), inc, d) for d in DIMENSIONS}
+    members = members_by_dimension(inc, DIMENSIONS)
+    dims = {d.name: merge_members(star.dimension(d.name), members[d.name], d) for d in DIMENSIONS}
     source = fact_source(inc, dims)
     grain = SALES.grain
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in source.columns], F.lit(True).alias("s_hit"))

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from starling.functions import category_of, latest
 from starling.operators.keys import greatest_key, number_densely
 from starling.operators.merge import upsert_members
+from starling.session import ensure_checkpoint_dir
 from starling.spec import Dimension
 
 _DERIVATIONS = {"category": category_of}
@@ -48,13 +49,60 @@ def members_of(rows: DataFrame, dim: Dimension) -> DataFrame:
     return _derive(members, dim)
 
 
-def merge_dimension(target: DataFrame, rows: DataFrame, dim: Dimension) -> DataFrame:
-    """The dimension after a Type 1 merge of the batch ``rows`` into ``target``."""
+def members_by_dimension(rows: DataFrame, dims: tuple[Dimension, ...]) -> dict[str, DataFrame]:
+    """``members_of`` for several dimensions from one pass over ``rows``.
+
+    Every row is exploded into one (dimension, id, pick order, attributes)
+    entry per dimension and a single aggregate keeps the winning entry per
+    dimension and id; it combines map-side, so only about one entry per
+    member and task is shuffled. The result, one row per member, is
+    checkpointed and then split by dimension, so the batch is read once
+    however many dimensions it feeds. Pick orders and attributes are
+    compared as text.
+    """
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(d.name).alias("dim"),
+                F.col(d.source_key).cast("string").alias("id"),
+                F.array(*[F.col(c).cast("string") for c in d.pick_order]).alias("order"),
+                F.array(*[F.col(c).cast("string") for c in d.attributes.values()]).alias("values"),
+            )
+            for d in dims
+        ]
+    )
+    stacked = rows.select(F.inline(entries)).where(F.col("id").isNotNull())
+    best = stacked.groupBy("dim", "id").agg(F.max(F.struct("order", "values")).alias("_pick"))
+    ensure_checkpoint_dir(rows.sparkSession)
+    picked = best.select("dim", "id", F.col("_pick.values").alias("values")).checkpoint()
+    out = {}
+    for d in dims:
+        own = picked.where(F.col("dim") == d.name)
+        members = own.select(
+            F.col("id").alias(d.business_key),
+            *[F.col("values")[i].alias(attr) for i, attr in enumerate(d.attributes)],
+        )
+        out[d.name] = _derive(members, d)
+    return out
+
+
+def merge_members(target: DataFrame, members: DataFrame, dim: Dimension) -> DataFrame:
+    """The dimension after a Type 1 merge of ready members (one row per id)."""
     attrs = [*dim.attributes, *dim.derived]
-    merged = upsert_members(target.select(*dim.columns), members_of(rows, dim), dim.business_key, attrs, dim.surrogate_key)
+    merged = upsert_members(target.select(*dim.columns), members, dim.business_key, attrs, dim.surrogate_key)
     return merged.select(*dim.columns)
 
 
+def merge_dimension(target: DataFrame, rows: DataFrame, dim: Dimension) -> DataFrame:
+    """The dimension after a Type 1 merge of the batch ``rows`` into ``target``.
+
+    The batch's members are derived and checkpointed once, so the batch is
+    read once although the merge uses its members twice (to update known
+    ids and to key new ones).
+    """
+    return merge_members(target, members_by_dimension(rows, (dim,))[dim.name], dim)
+
+
 def replay_batches(target: DataFrame, rows: DataFrame, dim: Dimension, batch: Column) -> DataFrame:
     """The dimension after merging each batch of ``rows`` in ascending ``batch`` order.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starling.carsales import DIMENSIONS, FACT_COLUMNS, GIVEN_GOLD, GOLD_TABLES, SALES, SOURCE_NAME, WATERMARKS
 from starling.operators.enrich import enrich
 from starling.operators.extract import above_mark
-from starling.plans.dimensions import empty_dimension, merge_dimension, replay_batches
+from starling.plans.dimensions import empty_dimension, members_by_dimension, merge_members, replay_batches
 from starling.plans.fact import BLOCK, empty_fact, merge_fact, merge_fact_blocks, reduce_grain, resolve_keys, touched_blocks, with_block
 from starling.session import scratch_root
 from starling.sources.marks import HISTORY_SCHEMA, current_mark, last_success, run_row
@@ -105,8 +105,9 @@ class Star:
     # -- loads ---------------------------------------------------------
     def merge_dimensions(self, rows: DataFrame) -> dict[str, DataFrame]:
         """Type 1 merge of ``rows`` into each dimension, each published in turn."""
+        members = members_by_dimension(rows, DIMENSIONS)
         for dim in DIMENSIONS:
-            self.wh.publish(dim.name, merge_dimension(self.dimension(dim.name), rows, dim))
+            self.wh.publish(dim.name, merge_members(self.dimension(dim.name), members[dim.name], dim))
         return self.dimensions()
 
     def merge_fact(self, rows: DataFrame) -> DataFrame:

@@ -186,3 +186,22 @@ def test_extract_bounds(spark, mark):
         assert above == ["20230415", "DT20230101", "DT20230102", "DT20230103"] and below == []
     else:
         assert above == ["DT20230103"] and below == ["20230415", "DT20230101", "DT20230102"]
+
+
+def test_one_pass_members_equal_per_dimension_members(spark):
+    from starling.carsales import DIMENSIONS
+    from starling.plans.dimensions import members_by_dimension, members_of
+
+    rows = _raw(
+        spark,
+        [
+            ("b1", "d1", "Kiro-M1", 1, 1, "DT20230101", "Old", "D-old"),
+            ("b1", "d1", "Kiro-M1", 1, 1, "DT20230105", None, "D-new"),
+            ("b1", None, None, 1, 1, "DT20230105", "Z", None),
+            (None, "d2", "Pelon", 1, 1, None, "x", "y"),
+            ("b2", "d2", "-odd", 1, 1, "DT", "B2", None),
+        ],
+    )
+    together = members_by_dimension(rows, DIMENSIONS)
+    for d in DIMENSIONS:
+        assert _sorted(together[d.name]) == _sorted(members_of(rows, d)), d.name

@@ -119,3 +119,30 @@ def test_dedupe_stream_rewrites_only_touched_days(spark, tmp_path):
     got = sorted((r.Revenue, r.landed_at.month, r.landed_at.day) for r in star.wh.table("sale_records").collect())
     assert got == [(1, 1, 1), (2, 1, 2), (3, 1, 2)]
     assert RECORD_DAY in star.wh.partition_columns("sale_records")
+
+
+def test_branch_upsert_stream_on_delivered_tables(spark, sf01):
+    from starling.streaming.jobs import dim_branch_upsert
+    from tests.conftest import duck_for
+
+    got = [tuple(r) for r in dim_branch_upsert(spark, sf01).collect()]
+    con = duck_for(sf01)
+    named = """
+      WITH t AS (SELECT max(updated_at) AS t FROM watermarks WHERE source_name = 'carsales_raw' AND status = 'succeeded'),
+      s AS (SELECT * FROM carsales_raw WHERE Branch_ID IS NOT NULL AND landed_at > (SELECT t FROM t))
+      SELECT Branch_ID, BranchName FROM (
+        SELECT Branch_ID, BranchName, row_number() OVER (
+          PARTITION BY Branch_ID ORDER BY landed_at DESC, Date_ID DESC NULLS LAST, BranchName DESC NULLS LAST) AS rn
+        FROM s) x WHERE rn = 1"""
+    names = dict(con.sql(named).fetchall())
+    target = con.sql("SELECT branch_id, BranchName, dim_branch_key FROM gold_dim_branch").fetchall()
+    top = max(k for _, _, k in target if k is not None)
+    expected_old = sorted(((b, names[b] if b in names else n, k) for b, n, k in target), key=str)
+    old_keys = {k for _, _, k in target}
+    kept = sorted((r for r in got if r[2] in old_keys and (r[0], r[2]) in {(b, k) for b, _, k in target}), key=str)
+    assert kept == expected_old
+    added = [r for r in got if r not in kept]
+    known = {b for b, _, _ in target if b is not None}
+    assert sorted((b, n) for b, n, _ in added) == sorted((b, n) for b, n in names.items() if b not in known)
+    keys = [k for _, _, k in added]
+    assert len(set(keys)) == len(keys) and all(k > top for k in keys)
