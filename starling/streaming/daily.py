@@ -57,39 +57,41 @@ OUTPUT_SCHEMA = "sale_date date, revenue long, sale_rows long"
 STATE_SCHEMA = "revenue long, sale_rows long"
 
 
-def _close_ms(day: datetime.date) -> int:
-    return ((day - _EPOCH).days + CLOSE_AFTER_DAYS) * _DAY_MS
-
-
-def _close_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (day,) = key
-    if state.hasTimedOut:
-        revenue, rows = state.get
-        state.remove()
-        yield pd.DataFrame({"sale_date": [day], "revenue": [revenue], "sale_rows": [rows]})
-        return
-    close_ms = _close_ms(day)
-    closed = close_ms <= state.getCurrentWatermarkMs()
-    if closed and not state.exists:
-        # The day was already emitted: rows reaching it now are too late.
-        for _ in batches:
-            pass
-        return
-    revenue, rows = state.get if state.exists else (0, 0)
-    for pdf in batches:
-        revenue += int(pdf["Revenue"].fillna(0).astype("int64").sum())
-        rows += len(pdf)
-    if closed:
-        state.remove()
-        yield pd.DataFrame({"sale_date": [day], "revenue": [revenue], "sale_rows": [rows]})
-        return
-    state.update((revenue, rows))
-    state.setTimeoutTimestamp(close_ms)
-
-
 def daily_totals(stream: DataFrame) -> DataFrame:
-    """Per sale day, revenue and counted rows, emitted once when the day closes."""
+    """Per sale day, revenue and counted rows, emitted once when the day closes.
+
+    The state function is defined here, as a closure, so that its code
+    travels with the task and the workers need only pandas, not this
+    package.
+    """
+    epoch, day_ms, close_after = _EPOCH, _DAY_MS, CLOSE_AFTER_DAYS
+
+    def close_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (day,) = key
+        if state.hasTimedOut:
+            revenue, rows = state.get
+            state.remove()
+            yield pd.DataFrame({"sale_date": [day], "revenue": [revenue], "sale_rows": [rows]})
+            return
+        close_ms = ((day - epoch).days + close_after) * day_ms
+        closed = close_ms <= state.getCurrentWatermarkMs()
+        if closed and not state.exists:
+            # The day was already emitted: rows reaching it now are too late.
+            for _ in batches:
+                pass
+            return
+        revenue, rows = state.get if state.exists else (0, 0)
+        for pdf in batches:
+            revenue += int(pdf["Revenue"].fillna(0).astype("int64").sum())
+            rows += len(pdf)
+        if closed:
+            state.remove()
+            yield pd.DataFrame({"sale_date": [day], "revenue": [revenue], "sale_rows": [rows]})
+            return
+        state.update((revenue, rows))
+        state.setTimeoutTimestamp(close_ms)
+
     rows = counted(stream.withWatermark("landed_at", "0 seconds")).select("sale_date", "Revenue", "landed_at")
     return rows.groupBy("sale_date").applyInPandasWithState(
-        _close_day, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        close_day, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
