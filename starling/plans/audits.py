@@ -17,7 +17,7 @@ from starling.functions import category_of, latest
 from starling.operators.dedupe import exact_copies, grain_counts, keep_greatest
 from starling.operators.extract import above_mark, late_behind_mark
 from starling.plans.dimensions import members_by_dimension, members_of, merge_members
-from starling.plans.fact import fact_source
+from starling.plans.fact import date_block, fact_source
 from starling.plans.star import Star
 from starling.sources.marks import current_mark, last_success
 from starling.sources.tables import read_feed, read_given
@@ -312,3 +312,58 @@ def id_variant_collisions(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def member_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every name each branch and dealer id has carried in the feed.
+
+    A Type 1 dimension keeps only the latest name; this is the evidence it
+    overwrites: per id and name (NULL a name of its own), the first and
+    last Date_ID it was sold under (text order, NULL Date_IDs left out)
+    and its rows.
+    """
+    feed = read_feed(spark, folder)
+    parts = []
+    for kind, id_col, name_col in (("branch", "Branch_ID", "BranchName"), ("dealer", "Dealer_ID", "DealerName")):
+        per_name = feed.where(F.col(id_col).isNotNull()).groupBy(id_col, name_col).agg(
+            F.min("Date_ID").alias("first_date_id"),
+            F.max("Date_ID").alias("last_date_id"),
+            F.count(F.lit(1)).alias("sale_rows"),
+        )
+        parts.append(
+            per_name.select(
+                F.lit(kind).alias("member_type"),
+                F.col(id_col).alias("member_id"),
+                F.col(name_col).alias("name"),
+                "first_date_id",
+                "last_date_id",
+                "sale_rows",
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
+def fact_block_rewrite_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fact storage block, what a merge of the open increment would rewrite.
+
+    The increment is resolved through dimensions merged in memory (nothing
+    is published) and reduced to its grains; each block (32 consecutive
+    date keys, -1 for NULL keys) reports the fact rows it holds now, the
+    source grains landing in it, and whether the merge rewrites it. Both
+    sides are counted per block before they are joined.
+    """
+    star = Star.fresh(spark, "block-plan").attach_given(folder)
+    inc = _increment(spark, folder)
+    members = members_by_dimension(inc, DIMENSIONS)
+    dims = {d.name: merge_members(star.dimension(d.name), members[d.name], d) for d in DIMENSIONS}
+    source = fact_source(inc, dims).groupBy(date_block().alias("date_block")).agg(
+        F.count(F.lit(1)).alias("source_grains")
+    )
+    target = star.fact().groupBy(date_block().alias("date_block")).agg(F.count(F.lit(1)).alias("target_rows"))
+    joined = target.join(source, "date_block", "full")
+    return joined.select(
+        "date_block",
+        F.coalesce("target_rows", F.lit(0)).alias("target_rows"),
+        F.coalesce("source_grains", F.lit(0)).alias("source_grains"),
+        F.col("source_grains").isNotNull().alias("rewritten"),
+    )

@@ -106,6 +106,16 @@ def star_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return star.refresh(read_feed(spark, folder))
 
 
+def star_refresh_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """One refresh of every row landed after the last successful load.
+
+    Unlike the Date_ID mark, this takes late sales and restatements dated
+    in already-loaded days: they update their grains in the fact.
+    """
+    star = Star.fresh(spark, "refresh-arrival").attach_given(folder)
+    return star.refresh(read_feed(spark, folder), by_arrival=True)
+
+
 def star_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A refresh interrupted after the dimensions, then run again to the end."""
     star = Star.fresh(spark, "restart").attach_given(folder)

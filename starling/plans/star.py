@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starling.carsales import DIMENSIONS, FACT_COLUMNS, GIVEN_GOLD, GOLD_TABLES, SALES, SOURCE_NAME, WATERMARKS
 from starling.operators.enrich import enrich
-from starling.operators.extract import above_mark
+from starling.operators.extract import above_mark, arrived_after
 from starling.plans.dimensions import empty_dimension, members_by_dimension, merge_members, replay_batches
 from starling.plans.fact import BLOCK, empty_fact, merge_fact, merge_fact_blocks, reduce_grain, resolve_keys, touched_blocks, with_block
 from starling.session import scratch_root
@@ -125,15 +125,20 @@ class Star:
         self.wh.publish_partitions(SALES.name, merged, BLOCK, blocks)
         return self.fact()
 
-    def refresh(self, feed: DataFrame, stop_after: str | None = None) -> DataFrame:
+    def refresh(self, feed: DataFrame, stop_after: str | None = None, by_arrival: bool = False) -> DataFrame:
         """Load the increment above the mark into all five tables, then move the mark.
 
+        With ``by_arrival`` the increment is instead every row that reached
+        staging after the last successful run ended, whatever its sale day,
+        so late and restated sales are loaded too; the mark then never moves
+        backwards and the run's end time bounds the next increment.
         ``stop_after='dimensions'`` ends the run once the dimensions are
         published, as an interrupted run would; running ``refresh`` again
         completes it.
         """
         mark = self.mark()
-        bronze = self.land_bronze(above_mark(feed, mark))
+        increment = arrived_after(feed, self.last_success()) if by_arrival else above_mark(feed, mark)
+        bronze = self.land_bronze(increment)
         silver = self.publish_silver(bronze)
         self.merge_dimensions(silver)
         if stop_after == "dimensions":

@@ -46,6 +46,9 @@ JOBS = {
     "model_category_mismatch": audits.model_category_mismatch,
     "dim_key_gaps": audits.dim_key_gaps,
     "id_variant_collisions": audits.id_variant_collisions,
+    "member_name_history": audits.member_name_history,
+    "fact_block_rewrite_plan": audits.fact_block_rewrite_plan,
+    "star_refresh_by_arrival": loads.star_refresh_by_arrival,
     "revenue_by_branch": reports.revenue_by_branch,
     "revenue_by_category_month": reports.revenue_by_category_month,
     "top_dealers_per_branch": reports.top_dealers_per_branch,
