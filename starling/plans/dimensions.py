@@ -49,7 +49,9 @@ def members_of(rows: DataFrame, dim: Dimension) -> DataFrame:
     return _derive(members, dim)
 
 
-def members_by_dimension(rows: DataFrame, dims: tuple[Dimension, ...]) -> dict[str, DataFrame]:
+def members_by_dimension(
+    rows: DataFrame, dims: tuple[Dimension, ...], batch: Column | None = None
+) -> dict[str, DataFrame]:
     """``members_of`` for several dimensions from one pass over ``rows``.
 
     Every row is exploded into one (dimension, id, pick order, attributes)
@@ -59,12 +61,20 @@ def members_by_dimension(rows: DataFrame, dims: tuple[Dimension, ...]) -> dict[s
     checkpointed and then split by dimension, so the batch is read once
     however many dimensions it feeds. Pick orders and attributes are
     compared as text.
+
+    With ``batch`` (rows where it is NULL are left out) the rows are a
+    series of batches: the winner is taken from an id's last batch, and
+    each member also carries ``_first``, the first batch holding it.
     """
+    if batch is not None:
+        rows = rows.withColumn("_batch", batch).where(F.col("_batch").isNotNull())
+    batch_field = [F.col("_batch").alias("batch")] if batch is not None else []
     entries = F.array(
         *[
             F.struct(
                 F.lit(d.name).alias("dim"),
                 F.col(d.source_key).cast("string").alias("id"),
+                *batch_field,
                 F.array(*[F.col(c).cast("string") for c in d.pick_order]).alias("order"),
                 F.array(*[F.col(c).cast("string") for c in d.attributes.values()]).alias("values"),
             )
@@ -72,15 +82,21 @@ def members_by_dimension(rows: DataFrame, dims: tuple[Dimension, ...]) -> dict[s
         ]
     )
     stacked = rows.select(F.inline(entries)).where(F.col("id").isNotNull())
-    best = stacked.groupBy("dim", "id").agg(F.max(F.struct("order", "values")).alias("_pick"))
+    ranked = ["batch", "order", "values"] if batch is not None else ["order", "values"]
+    aggs = [F.max(F.struct(*ranked)).alias("_pick")]
+    if batch is not None:
+        aggs.append(F.min("batch").alias("_first"))
+    best = stacked.groupBy("dim", "id").agg(*aggs)
     ensure_checkpoint_dir(rows.sparkSession)
-    picked = best.select("dim", "id", F.col("_pick.values").alias("values")).checkpoint()
+    extra = ["_first"] if batch is not None else []
+    picked = best.select("dim", "id", F.col("_pick.values").alias("values"), *extra).checkpoint()
     out = {}
     for d in dims:
         own = picked.where(F.col("dim") == d.name)
         members = own.select(
             F.col("id").alias(d.business_key),
             *[F.col("values")[i].alias(attr) for i, attr in enumerate(d.attributes)],
+            *extra,
         )
         out[d.name] = _derive(members, d)
     return out
@@ -103,27 +119,15 @@ def merge_dimension(target: DataFrame, rows: DataFrame, dim: Dimension) -> DataF
     return merge_members(target, members_by_dimension(rows, (dim,))[dim.name], dim)
 
 
-def replay_batches(target: DataFrame, rows: DataFrame, dim: Dimension, batch: Column) -> DataFrame:
-    """The dimension after merging each batch of ``rows`` in ascending ``batch`` order.
+def replay_members(target: DataFrame, members: DataFrame, dim: Dimension) -> DataFrame:
+    """The dimension after merging a series of batches, given their members.
 
-    Equivalent to one Type 1 merge per batch, computed in one pass: the last
+    ``members`` comes from ``members_by_dimension`` with a batch column:
+    one row per id with the attributes of its last batch and ``_first``.
+    Equivalent to one Type 1 merge per batch in ascending order: the last
     batch holding an id sets its attributes, and ids new to the dimension
-    are keyed by the batch they first appear in, then by id. Rows whose
-    ``batch`` is NULL are not part of any batch.
+    are keyed by the batch they first appear in, then by id.
     """
-    present = rows.where(F.col(dim.source_key).isNotNull()).withColumn("_batch", batch).where(F.col("_batch").isNotNull())
-    sources = list(dim.attributes.values())
-    per_id = present.groupBy(dim.source_key).agg(
-        latest("_batch", *dim.pick_order, *sources).alias("_pick"), F.min("_batch").alias("_first")
-    )
-    members = _derive(
-        per_id.select(
-            F.col(dim.source_key).alias(dim.business_key),
-            *[F.col(f"_pick.{src}").alias(attr) for attr, src in dim.attributes.items()],
-            "_first",
-        ),
-        dim,
-    )
     attrs = [*dim.attributes, *dim.derived]
     tgt = target.select(*dim.columns)
     incoming = members.select(dim.business_key, *[F.col(a).alias(f"_new_{a}") for a in attrs], F.lit(True).alias("_hit"))
@@ -136,3 +140,11 @@ def replay_batches(target: DataFrame, rows: DataFrame, dim: Dimension, batch: Co
     fresh = members.join(known, on=dim.business_key, how="left_anti")
     added = number_densely(fresh, ["_first", dim.business_key], dim.surrogate_key, greatest_key(tgt, dim.surrogate_key))
     return kept.unionByName(added.select(*dim.columns))
+
+
+def replay_batches(target: DataFrame, rows: DataFrame, dim: Dimension, batch: Column) -> DataFrame:
+    """The dimension after merging each batch of ``rows`` in ascending ``batch`` order.
+
+    Rows whose ``batch`` is NULL are not part of any batch.
+    """
+    return replay_members(target, members_by_dimension(rows, (dim,), batch)[dim.name], dim)

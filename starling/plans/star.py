@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starling.carsales import DIMENSIONS, FACT_COLUMNS, GIVEN_GOLD, GOLD_TABLES, SALES, SOURCE_NAME, WATERMARKS
 from starling.operators.enrich import enrich
 from starling.operators.extract import above_mark, arrived_after
-from starling.plans.dimensions import empty_dimension, members_by_dimension, merge_members, replay_batches
+from starling.plans.dimensions import empty_dimension, members_by_dimension, merge_members, replay_members
 from starling.plans.fact import BLOCK, empty_fact, merge_fact, merge_fact_blocks, reduce_grain, resolve_keys, touched_blocks, with_block
 from starling.session import scratch_root
 from starling.sources.marks import HISTORY_SCHEMA, current_mark, last_success, run_row
@@ -157,8 +157,9 @@ class Star:
         present = [t for t in GOLD_TABLES if self.wh.exists(t)]
         if present:
             raise GoldTablesExist(f"gold tables already exist: {', '.join(present)}")
-        bronze = self.land_bronze(rows, "history")
-        silver = self.publish_silver(bronze)
+        # The history is already landed as files: silver is derived from it
+        # directly rather than from a second copy in bronze.
+        silver = self.publish_silver(rows)
         dims = self.merge_dimensions(silver)
         self.publish_fact(reduce_grain(resolve_keys(silver, dims)))
         self.record_mark(mark)
@@ -172,13 +173,12 @@ class Star:
         month-by-month merges, then the mark is set to the last replayed day.
         """
         month = F.when(F.length("Date_ID") >= 8, F.substring("Date_ID", 1, 8))
-        rows = feed.where(month.isNotNull())
-        bronze = self.land_bronze(rows, "history")
-        silver = self.publish_silver(bronze)
+        silver = self.publish_silver(feed.where(month.isNotNull()))
+        members = members_by_dimension(silver, DIMENSIONS, month)
         for dim in DIMENSIONS:
-            self.wh.publish(dim.name, replay_batches(empty_dimension(self.spark, dim), silver, dim, month))
+            self.wh.publish(dim.name, replay_members(empty_dimension(self.spark, dim), members[dim.name], dim))
         self.publish_fact(reduce_grain(resolve_keys(silver, self.dimensions())))
-        self.record_mark(bronze.agg(F.max("Date_ID")).first()[0])
+        self.record_mark(silver.agg(F.max("Date_ID")).first()[0])
         return self.wh.table(DIMENSIONS[0].name)
 
     def summary(self) -> DataFrame:
