@@ -24,12 +24,6 @@ def keep_greatest(df: DataFrame, keys: list[str], order: list[str], carry: list[
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + carry])
 
 
-def latest_value(df: DataFrame, key: str, value: str, order: list[str]) -> DataFrame:
-    """Per non-NULL key, the value of the row greatest by ``order``, then by value."""
-    picked = df.where(F.col(key).isNotNull()).groupBy(key).agg(latest(*order, value).alias("_best"))
-    return picked.select(key, F.col(f"_best.{value}").alias(value))
-
-
 def grain_counts(df: DataFrame, grain: list[str], measure: str) -> DataFrame:
     """Rows, non-NULL measures and distinct measures per grain."""
     return df.groupBy(*grain).agg(

@@ -65,6 +65,8 @@ def merge_fact(target: DataFrame, rows: DataFrame, dims: dict[str, DataFrame]) -
 
 # The fact is stored in blocks of this many consecutive date keys (about a
 # month of sale days), so a merge rewrites only the blocks its batch touches.
+# A block holds about 1/57 of five years of sales; for a very large fact a
+# smaller width (down to one day per block) makes late rows cheaper to merge.
 DATE_KEYS_PER_BLOCK = 32
 BLOCK = "date_block"
 

@@ -199,6 +199,3 @@ class Star:
             out = out.unionByName(p)
         return out
 
-
-def fact_columns(df: DataFrame) -> DataFrame:
-    return df.select(*FACT_COLUMNS)
