@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.carsales import BRANCH, DATE, DEALER, DIMENSIONS, GOLD_TABLES, MODEL, SALES
+from starling.carsales import BRANCH, DATE, DEALER, GOLD_TABLES, MODEL, SALES
 from starling.operators.extract import above_mark, late_behind_mark, up_to_mark
 from starling.plans.dimensions import empty_dimension, merge_dimension, replay_batches
-from starling.plans.fact import reduce_grain, repair_fact, resolve_keys
+from starling.plans.fact import repair_fact
 from starling.plans.star import Star
 from starling.sources.tables import read_feed
 from starling.spec import Dimension

@@ -1,7 +1,5 @@
 """Landing and silver layouts on small hand-built feeds."""
 
-import datetime as dt
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
