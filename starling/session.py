@@ -23,6 +23,30 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, partition_mb: int = 256) -> dict[str, str]:
+    """Settings for a large cluster reading a very large feed.
+
+    Shuffles start with about three partitions per core, and adaptive
+    execution coalesces them towards ``partition_mb`` each, so a stage over
+    little data does not run thousands of tiny tasks. Skewed partitions
+    (a hot branch) are split once they exceed five times the median and the
+    advisory size. Scan splits match the advisory size, so a task holds
+    about that much input and spills little.
+    """
+    size = f"{partition_mb}m"
+    return {
+        **DEFAULT_CONF,
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+        "spark.sql.adaptive.localShuffleReader.enabled": "true",
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "starling") -> SparkSession:
     """A session with the settings the jobs expect (for local runs and tests)."""
     builder = SparkSession.builder.master(master).appName(app)

@@ -146,3 +146,19 @@ def test_branch_upsert_stream_on_delivered_tables(spark, sf01):
     assert sorted((b, n) for b, n, _ in added) == sorted((b, n) for b, n in names.items() if b not in known)
     keys = [k for _, _, k in added]
     assert len(set(keys)) == len(keys) and all(k > top for k in keys)
+
+
+def test_day_close_runs_on_the_rocksdb_state_store(spark, tmp_path):
+    from starling.session import cluster_conf
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(key, cluster_conf(8)[key])
+    try:
+        feed = tmp_path / "feed"
+        _write(feed, "f1.parquet", [_row("B", 4, "DT20230101", _at(2023, 1, 2)), _row("B", 6, "DT20230101", _at(2023, 1, 3))])
+        _write(feed, "f2.parquet", [_row("B", 1, "DT20230110", _at(2023, 1, 10))])
+        out = str(tmp_path / "daily")
+        to_parquet(daily_totals(feed_stream(spark, str(feed), files_per_trigger=1)), out, str(tmp_path / "ckpt"))
+        assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [(dt.date(2023, 1, 1), 10, 2)]
+    finally:
+        spark.conf.unset(key)
