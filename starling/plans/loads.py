@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.carsales import BRANCH, DATE, DEALER, GOLD_TABLES, MODEL, SALES
+from starling.carsales import BRANCH, DATE, DEALER, GIVEN_GOLD, GOLD_TABLES, MODEL, SALES
 from starling.operators.extract import above_mark, late_behind_mark, up_to_mark
 from starling.plans.dimensions import empty_dimension, merge_dimension, replay_batches
 from starling.plans.fact import repair_fact
 from starling.plans.star import Star
-from starling.sources.tables import read_feed
+from starling.session import scratch_root
+from starling.sources.tables import read_feed, table_path
+from starling.sources.warehouse import Warehouse
 from starling.spec import Dimension
 
 
@@ -164,13 +166,18 @@ def rebuild_from_history(spark: SparkSession, folder: str) -> DataFrame:
     return star.rebuild(read_feed(spark, folder))
 
 
-def gold_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the gold schema and register the five tables; safe to run again."""
-    star = Star.fresh(spark, "catalog").attach_given(folder)
-    star.attach_given(folder)
-    rows = [(t, star.wh.location(t)) for t in GOLD_TABLES]
+def gold_catalog(spark: SparkSession, folder: str, schema: str = "gold") -> DataFrame:
+    """Create the gold schema and register the five star tables at their locations.
+
+    Safe to run again: the schema and tables are created only when missing,
+    and a table already registered elsewhere is repointed. Returns one row
+    per table with its location and row count.
+    """
+    wh = Warehouse(spark, scratch_root(spark, "catalog"), schema)
+    for name in GOLD_TABLES:
+        wh.register(name, table_path(folder, GIVEN_GOLD[name]))
+    rows = [(t, wh.location(t)) for t in GOLD_TABLES]
     listing = spark.createDataFrame(rows, "table_name string, location string")
-    return listing.join(star.summary(), "table_name").select(
-        F.lit(star.wh.schema).alias("schema_name"), "table_name", "location", "row_count"
+    return listing.join(Star(wh).summary(), "table_name").select(
+        F.lit(schema).alias("schema_name"), "table_name", "location", "row_count"
     )
-

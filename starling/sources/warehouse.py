@@ -57,6 +57,17 @@ class Warehouse:
         """Register existing Parquet data as the table, if it is not registered."""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} USING parquet LOCATION '{_quote(path)}'")
 
+    def register(self, table: str, path: str) -> None:
+        """Make ``table`` point at ``path``: create it, or repoint it if it points elsewhere.
+
+        Running it again with the same path changes nothing.
+        """
+        if not self.exists(table):
+            self.attach(table, path)
+            return
+        if self.location(table).removeprefix("file:").rstrip("/") != path.removeprefix("file:").rstrip("/"):
+            self.repoint(table, path, self.partition_columns(table) or None)
+
     def new_version_path(self, table: str) -> str:
         return f"{self.root}/{table}/v{int(time.time() * 1000):d}-{uuid.uuid4().hex[:8]}"
 

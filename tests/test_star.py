@@ -68,3 +68,14 @@ def test_restart_after_dimensions_equals_one_run(spark, sf001):
         assert _rows(resumed.dimension(d.name)) == _rows(whole.dimension(d.name))
     assert _rows(resumed.fact()) == _rows(whole.fact())
     assert resumed.mark() == whole.mark()
+
+
+def test_catalog_setup_is_safe_to_run_again(spark, sf001, sf01):
+    from starling.plans.loads import gold_catalog
+
+    first = _rows(gold_catalog(spark, sf001, "gold_setup_test"))
+    assert _rows(gold_catalog(spark, sf001, "gold_setup_test")) == first
+    assert {r[1] for r in first} == {"dim_branch", "dim_dealer", "dim_model", "dim_date", "fact_sales"}
+    # Registered elsewhere before: the tables are moved to the given folder.
+    moved = _rows(gold_catalog(spark, sf01, "gold_setup_test"))
+    assert all("sf0.01" in r[2] for r in moved) and moved != first
