@@ -32,8 +32,13 @@ from starling.streaming.feed import feed_stream, for_each_batch, to_parquet
 RECORD_COLUMNS = [c for c in RAW_COLUMNS if c != "landed_at"]
 
 
+# Files taken per micro-batch: a first run over a large backlog proceeds in
+# bounded steps, each checkpointed, instead of one batch over everything.
+FILES_PER_TRIGGER = 1000
+
+
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_stream(spark, folder, f"{SOURCE_NAME}.parquet")
+    return feed_stream(spark, folder, f"{SOURCE_NAME}.parquet", FILES_PER_TRIGGER)
 
 
 def _since_last_load(spark: SparkSession, folder: str) -> DataFrame:
