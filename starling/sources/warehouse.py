@@ -53,9 +53,21 @@ class Warehouse:
                 return r[1]
         raise LookupError(table)
 
-    def attach(self, table: str, path: str) -> None:
-        """Register existing Parquet data as the table, if it is not registered."""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} USING parquet LOCATION '{_quote(path)}'")
+    def attach(
+        self, table: str, path: str, schema: T.StructType | None = None, partition_by: list[str] | None = None
+    ) -> None:
+        """Register existing Parquet data as the table, if it is not registered.
+
+        With ``schema`` the columns are declared rather than inferred, so a
+        partition column keeps its type whatever values its folders hold.
+        """
+        columns = ""
+        if schema is not None:
+            columns = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
+        partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)}{columns} USING parquet{partitioned} LOCATION '{_quote(path)}'"
+        )
 
     def register(self, table: str, path: str) -> None:
         """Make ``table`` point at ``path``: create it, or repoint it if it points elsewhere.
@@ -75,7 +87,7 @@ class Warehouse:
         """Write ``df`` to a new folder, then point the table at it."""
         path = self.new_version_path(table)
         write_parquet(df, path, partition_by)
-        self.repoint(table, path, partition_by)
+        self.repoint(table, path, partition_by, df.schema)
         return self.table(table)
 
     def partition_columns(self, table: str) -> list[str]:
@@ -110,14 +122,21 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{self.schema}.{table}")
         return self.table(table)
 
-    def repoint(self, table: str, path: str, partition_by: list[str] | None = None) -> None:
+    def repoint(
+        self, table: str, path: str, partition_by: list[str] | None = None, schema: T.StructType | None = None
+    ) -> None:
         if self.exists(table) and not partition_by:
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{_quote(path)}'")
             self.spark.catalog.refreshTable(f"{self.schema}.{table}")
             return
         if self.exists(table):
             self.spark.sql(f"DROP TABLE {self.name(table)}")
-        self.attach(table, path)
+        if schema is not None and partition_by:
+            # Partition columns go last in a partitioned table's declared schema.
+            rest = [f for f in schema.fields if f.name not in partition_by]
+            last = [schema[c] for c in partition_by]
+            schema = T.StructType(rest + last)
+        self.attach(table, path, schema if partition_by else None, partition_by)
         if partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
         self.spark.catalog.refreshTable(f"{self.schema}.{table}")

@@ -79,3 +79,16 @@ def test_catalog_setup_is_safe_to_run_again(spark, sf001, sf01):
     # Registered elsewhere before: the tables are moved to the given folder.
     moved = _rows(gold_catalog(spark, sf01, "gold_setup_test"))
     assert all("sf0.01" in r[2] for r in moved) and moved != first
+
+
+def test_block_column_keeps_its_declared_type(spark):
+    from starling.sources.warehouse import Warehouse
+    from starling.session import scratch_root
+
+    wh = Warehouse(spark, scratch_root(spark, "test-types"), "types_test")
+    small = spark.createDataFrame([(1, 5)], "v long, date_block long")
+    wh.publish("t", small, ["date_block"])
+    assert dict(wh.table("t").dtypes)["date_block"] == "bigint"
+    big = spark.createDataFrame([(2, 2**40)], "v long, date_block long")
+    wh.publish_partitions("t", big, "date_block", [2**40])
+    assert sorted(map(tuple, wh.table("t").collect())) == [(1, 5), (2, 2**40)]
