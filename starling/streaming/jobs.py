@@ -87,7 +87,9 @@ def daily_revenue_late_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- tables merged per micro-batch ----------------------------------------
-def _republish(star: Star, table: str, build: Callable[[DataFrame], DataFrame], schema: T.StructType):
+def _republish(star: Star, table: str, build: Callable[[DataFrame, DataFrame], DataFrame], schema: T.StructType):
+    """A batch handler that republishes ``table`` as ``build(current, batch)``."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         star.wh.publish(table, build(star.wh.read_or_empty(table, schema), batch))
 
