@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from starling.carsales import BRANCH, DIMENSIONS, GIVEN_GOLD, GRAIN_IDS, SALES, SOURCE_NAME, WATERMARKS
 from starling.functions import category_of, latest
 from starling.operators.dedupe import exact_copies, grain_counts, keep_greatest
-from starling.operators.extract import above_mark, late_behind_mark
+from starling.operators.extract import above_mark, late_behind_mark, up_to_mark
 from starling.plans.dimensions import members_by_dimension, members_of, merge_members
 from starling.plans.fact import date_block, fact_source
 from starling.plans.star import Star
@@ -367,3 +367,33 @@ def fact_block_rewrite_plan(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("source_grains", F.lit(0)).alias("source_grains"),
         F.col("source_grains").isNotNull().alias("rewritten"),
     )
+
+
+def dim_member_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gold dimension, members the loaded feed knows against members the dimension holds.
+
+    The loaded feed is every row dated at or below the mark. ``missing_in_gold``
+    counts its distinct non-NULL ids that no dimension row holds (a merge
+    that never ran leaves them out); ``unknown_to_feed`` counts distinct
+    non-NULL dimension ids that no loaded row carries. Ids are compared
+    exactly; each side is reduced to distinct ids before the join.
+    """
+    loaded = up_to_mark(read_feed(spark, folder), current_mark(_history(spark, folder), SOURCE_NAME))
+    parts = []
+    for dim in DIMENSIONS:
+        feed_ids = loaded.where(F.col(dim.source_key).isNotNull()).select(F.col(dim.source_key).alias("id"), F.lit(True).alias("_feed")).distinct()
+        gold = read_given(spark, folder, GIVEN_GOLD[dim.name])
+        gold_ids = gold.where(F.col(dim.business_key).isNotNull()).select(F.col(dim.business_key).alias("id"), F.lit(True).alias("_gold")).distinct()
+        both = feed_ids.join(gold_ids, "id", "full")
+        parts.append(
+            both.agg(
+                F.count("_feed").alias("feed_members"),
+                F.count("_gold").alias("gold_members"),
+                F.count(F.when(F.col("_gold").isNull(), 1)).alias("missing_in_gold"),
+                F.count(F.when(F.col("_feed").isNull(), 1)).alias("unknown_to_feed"),
+            ).select(F.lit(dim.name).alias("dim_name"), "feed_members", "gold_members", "missing_in_gold", "unknown_to_feed")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -47,6 +47,7 @@ JOBS = {
     "dim_key_gaps": audits.dim_key_gaps,
     "id_variant_collisions": audits.id_variant_collisions,
     "member_name_history": audits.member_name_history,
+    "dim_member_reconciliation": audits.dim_member_reconciliation,
     "fact_block_rewrite_plan": audits.fact_block_rewrite_plan,
     "star_refresh_by_arrival": loads.star_refresh_by_arrival,
     "revenue_by_branch": reports.revenue_by_branch,
