@@ -62,7 +62,7 @@ def advance_mark(spark: SparkSession, folder: str) -> DataFrame:
     top = above_mark(read_feed(spark, folder), mark).agg(F.max("Date_ID")).first()[0]
     star.record_mark(top if top is not None else mark)
     latest = star.wh.table(LOAD_RUNS).where(F.col("source_name") == SOURCE_NAME)
-    return latest.orderBy(F.col("updated_at").desc()).limit(1)
+    return latest.orderBy(F.col("updated_at").desc()).limit(1).select("source_name", "last_load", "status", "updated_at")
 
 
 def silver_from_feed(spark: SparkSession, folder: str) -> DataFrame:
