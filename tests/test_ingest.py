@@ -38,3 +38,17 @@ def test_month_partitions_replace_only_months_present(spark, tmp_path):
     # February is replaced by the second run; January and 'unknown' stay.
     assert by_month == [("DT202301", 1), ("DT202302", 9), ("unknown", 3)]
     assert [r.Revenue for r in spark.read.parquet(out).where("sale_month = 'DT202301'").collect()] == [1]
+
+
+def test_advance_mark_records_the_increment_top(spark, sf01):
+    from tests.conftest import duck_for
+
+    rows = ingest.advance_mark(spark, sf01).collect()
+    assert len(rows) == 1
+    expected = duck_for(sf01).sql(
+        "WITH m AS (SELECT max(last_load) AS m FROM watermarks WHERE source_name = 'carsales_raw' AND status = 'succeeded') "
+        "SELECT coalesce(max(Date_ID), (SELECT m FROM m)) FROM carsales_raw WHERE Date_ID > (SELECT m FROM m)"
+    ).fetchall()[0][0]
+    r = rows[0]
+    assert (r.source_name, r.last_load, r.status) == ("carsales_raw", expected, "succeeded")
+    assert list(r.asDict()) == ["source_name", "last_load", "status", "updated_at"]
