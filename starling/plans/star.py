@@ -27,6 +27,15 @@ from starling.sources.tables import table_path, write_parquet
 from starling.sources.warehouse import Warehouse
 
 LOAD_RUNS = "load_runs"
+# Rows and revenue per fact block, kept next to the fact and updated with it.
+FACT_STATS = "fact_block_stats"
+
+
+def block_stats(fact: DataFrame) -> DataFrame:
+    """Rows and revenue of each block of a fact stored in blocks."""
+    return fact.groupBy(BLOCK).agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("Revenue").cast("long").alias("revenue_sum")
+    )
 
 
 class GoldTablesExist(RuntimeError):
@@ -81,8 +90,9 @@ class Star:
         return self.wh.table(SALES.name).select(*FACT_COLUMNS) if self.wh.exists(SALES.name) else empty_fact(self.spark)
 
     def publish_fact(self, fact: DataFrame) -> DataFrame:
-        """Write the whole fact anew, stored in date-key blocks."""
+        """Write the whole fact anew, stored in date-key blocks, and its block stats."""
         self.wh.publish(SALES.name, with_block(fact), [BLOCK])
+        self.wh.publish(FACT_STATS, block_stats(self.wh.table(SALES.name)))
         return self.fact()
 
     def record_mark(self, last_load: str | None) -> DataFrame:
@@ -122,7 +132,14 @@ class Star:
             return self.publish_fact(merge_fact(self.fact(), rows, dims))
         blocks = touched_blocks(rows, dims["dim_date"])
         merged = merge_fact_blocks(self.wh.table(SALES.name), rows, dims, blocks)
-        self.wh.publish_partitions(SALES.name, merged, BLOCK, blocks)
+        fact = self.wh.publish_partitions(SALES.name, merged, BLOCK, blocks)
+        # Stats of the rewritten blocks come from a read of those blocks only.
+        fresh = block_stats(fact.where(F.col(BLOCK).isin(blocks)))
+        if self.wh.exists(FACT_STATS):
+            kept = self.wh.table(FACT_STATS).where(~F.col(BLOCK).isin(blocks))
+            self.wh.publish(FACT_STATS, kept.unionByName(fresh))
+        else:
+            self.wh.publish(FACT_STATS, block_stats(fact))
         return self.fact()
 
     def refresh(self, feed: DataFrame, stop_after: str | None = None, by_arrival: bool = False) -> DataFrame:
@@ -182,18 +199,26 @@ class Star:
         return self.wh.table(DIMENSIONS[0].name)
 
     def summary(self) -> DataFrame:
-        """Rows per gold table and the fact's revenue total."""
+        """Rows per gold table and the fact's revenue total.
+
+        The fact's figures are summed from its block stats when it has them
+        (one row per block), so a refresh does not scan the whole fact to
+        report them; a delivered fact without stats is counted directly.
+        """
         parts = []
         for name in GOLD_TABLES:
-            t = self.wh.table(name) if self.wh.exists(name) else None
-            if t is None:
-                t = self.fact() if name == SALES.name else self.dimension(name)
-            revenue = F.sum("Revenue") if name == SALES.name else F.lit(None)
-            parts.append(
-                t.agg(F.count(F.lit(1)).alias("row_count"), revenue.cast("long").alias("revenue_sum")).select(
-                    F.lit(name).alias("table_name"), "row_count", "revenue_sum"
+            if name == SALES.name and self.wh.exists(FACT_STATS):
+                totals = self.wh.table(FACT_STATS).agg(
+                    F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias("row_count"),
+                    F.sum("revenue_sum").cast("long").alias("revenue_sum"),
                 )
-            )
+            else:
+                t = self.wh.table(name) if self.wh.exists(name) else None
+                if t is None:
+                    t = self.fact() if name == SALES.name else self.dimension(name)
+                revenue = F.sum("Revenue") if name == SALES.name else F.lit(None)
+                totals = t.agg(F.count(F.lit(1)).alias("row_count"), revenue.cast("long").alias("revenue_sum"))
+            parts.append(totals.select(F.lit(name).alias("table_name"), "row_count", "revenue_sum"))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

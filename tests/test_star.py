@@ -92,3 +92,18 @@ def test_block_column_keeps_its_declared_type(spark):
     big = spark.createDataFrame([(2, 2**40)], "v long, date_block long")
     wh.publish_partitions("t", big, "date_block", [2**40])
     assert sorted(map(tuple, wh.table("t").collect())) == [(1, 5), (2, 2**40)]
+
+
+def test_block_stats_follow_the_fact(spark, sf001):
+    from starling.plans.star import FACT_STATS
+
+    star = Star.fresh(spark, "test-stats").attach_given(sf001)
+    inc = above_mark(read_feed(spark, sf001), star.mark())
+    for batch in (inc.where(F.col("Date_ID") <= "DT20230630"), inc.where((F.col("Date_ID") > "DT20230630") | (F.col("Revenue") < 0))):
+        star.merge_dimensions(batch)
+        star.merge_fact(batch)
+        stats = star.wh.table(FACT_STATS).agg(F.sum("row_count"), F.sum("revenue_sum")).first()
+        direct = star.fact().agg(F.count(F.lit(1)), F.sum("Revenue")).first()
+        assert tuple(stats) == tuple(direct)
+    summary = {r.table_name: r for r in star.summary().collect()}
+    assert summary["fact_sales"].row_count == star.fact().count()
