@@ -67,3 +67,26 @@ def test_lookups_broadcast_only_within_the_bound(spark, sf01, capsys, monkeypatc
         assert sorted(map(tuple, shuffled.collect()), key=str) == expected
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_block_merge_reads_only_touched_partitions(spark, sf001, capsys):
+    from pyspark.sql import functions as F
+
+    from starling.plans.fact import BLOCK, merge_fact_blocks, touched_blocks
+    from starling.plans.star import Star
+
+    star = Star.fresh(spark, "test-plan-blocks").attach_given(sf001)
+    inc = above_mark(read_feed(spark, sf001), star.mark())
+    first = inc.where(F.col("Date_ID") <= "DT20230630")
+    star.merge_dimensions(first)
+    star.merge_fact(first)
+    second = inc.where(F.col("Date_ID") > "DT20231130")
+    star.merge_dimensions(second)
+    dims = star.dimensions()
+    blocks = touched_blocks(second, dims["dim_date"])
+    stored = star.wh.table("fact_sales")
+    all_blocks = stored.select(BLOCK).distinct().count()
+    assert 0 < len(blocks) < all_blocks
+    plan = plan_of(merge_fact_blocks(stored, second, dims, blocks), capsys)
+    scan = next(line for line in plan.splitlines() if "PartitionFilters" in line and BLOCK in line)
+    assert f"{BLOCK}#" in scan and " IN (" in scan.replace("isnotnull", "")
