@@ -70,6 +70,9 @@ def test_days_close_two_days_after_they_end(spark, tmp_path):
     to_parquet(daily_totals(feed_stream(spark, str(feed), files_per_trigger=1)), out, ckpt)
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [(dt.date(2023, 1, 1), 10, 2)]
+    # Closed days leave the state; only the day still open is kept.
+    state = spark.read.format("statestore").load(ckpt)
+    assert [r.key.sale_date for r in state.collect()] == [dt.date(2023, 1, 19)]
     q_out, q_ckpt = str(tmp_path / "quarantine"), str(tmp_path / "qckpt")
     to_parquet(quarantined(feed_stream(spark, str(feed))), q_out, q_ckpt)
     reasons = sorted((r.Date_ID or "", r.reason) for r in spark.read.parquet(q_out).collect())
