@@ -21,13 +21,16 @@ least 64-bit integer.
 
 from __future__ import annotations
 
+import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain, islice
+from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +45,7 @@ MAGIC = b"STARIDS1"
 NO_ID = -(2**63)
 _HEAD = np.dtype([("minimum", "<u4"), ("width", "u1"), ("exceptions", "<u2")])
 _DOC = np.dtype([("id", "<i8"), ("tokens", "<u8")])
-_WORD_CACHE = 600_000
+_WORD_CACHE = 500_000
 
 
 def pack_block(values: np.ndarray, percentile: float = PERCENTILE) -> bytes:
@@ -143,24 +146,49 @@ class ByteLevelEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
-        self.spaced = regex.compile(r"\s\s|^\s|\s$")
-        self.cuts = regex.compile(r"(?<=\S) (?=\S)")
+        self.known: dict[str, bytes] = {}
+        size = self.tokenizer.get_vocab_size()
+        self.spaces = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
+        self.spaced = re.compile(r"\s\s|^\s|\s$")
+        self.cuts = re.compile(r"(?<=\S) (?=\S)")
 
     def chunks(self, text: str) -> list[str]:
         first, *rest = self.cuts.split(text) if self.spaced.search(text) else text.split(" ")
         return [first, *[" " + w for w in rest]]
 
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Ids of each chunk; spaced words are encoded many to a call and told apart by their spaces."""
+        out: dict[str, bytes] = {}
+        words = [c for c in chunks if c.rfind(" ") == 0 and len(c) > 1 and not c[-1].isspace()]
+        runs = [words[i : i + 500] for i in range(0, len(words), 500)]
+        for run, e in zip(runs, self.tokenizer.encode_batch_fast(["".join(r) for r in runs], add_special_tokens=False)):
+            ids = np.array(e.ids, dtype=np.uint32)
+            starts = np.flatnonzero(self.spaces[ids])
+            if len(starts) == len(run):
+                raw, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+                out.update(zip(run, (raw[a:b] for a, b in pairwise(cuts))))
+        rest = [c for c in chunks if c not in out]
+        found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        out.update((c, array("I", e.ids).tobytes()) for c, e in zip(rest, found))
+        return [out[c] for c in chunks]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [self.chunks(t) if t else [] for t in texts]
         known = self.known
-        missing = list({c for chunks in cut for c in chunks if c not in known})
-        new = {c: e.ids for c, e in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False))}
-        room = max(0, _WORD_CACHE - len(known))
-        known.update(islice(new.items(), room))
-        once = dict(islice(new.items(), room, None))
-        find = (lambda c: once.get(c) or known[c]) if once else known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(find, chunks)), dtype=np.uint32) for chunks in cut]
+        missing = list(set(chain.from_iterable(cut)).difference(known))
+        coded = self._encode_chunks(missing)
+        known.update(zip(missing, coded))
+        found = [np.frombuffer(b"".join(map(known.__getitem__, chunks)), dtype=np.uint32) for chunks in cut]
+        while len(known) > _WORD_CACHE:  # the latest go; frequent words came early
+            known.popitem()
+        return found
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> ByteLevelEncoder:
+    """Kept by a worker from task to task, with the words it knows."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return ByteLevelEncoder(tokenizer_json)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -174,7 +202,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         tokenizer = spark.sparkContext.broadcast(f.read())
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = ByteLevelEncoder(tokenizer.value)
+        encoder = _encoder(tokenizer.value)
         end = np.array([end_id], dtype=np.uint32)
 
         def encoded() -> Iterator[tuple[int, np.ndarray]]:
