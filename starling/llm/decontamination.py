@@ -4,8 +4,9 @@ Terms are the words of the benchmark, weighted by how rare they are in the
 corpus. A randomised singular value decomposition over all passages of the
 corpus gives a latent space; overlapping passages whose direction there is
 close to a benchmark text are candidates. A candidate counts as a leak if the
-longest common subsequence with the text holds most of its words and if the
-text's rarest words, which carry its answer, are there too.
+longest common subsequence with the text holds most of its words and if half of
+the text's telling words, which carry its answer, are there: filler words in
+the right order are no leak.
 
 NULL and empty texts hold no leak, and a benchmark text without words matches
 nothing. Benchmark rows that repeat an item are reported once.
@@ -20,14 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.tables import SLOTS, slot_counts
+from starling.llm.tables import SLOTS, slot_counts, task_sums
 from starling.llm.words import as_bytes, hash_words
 
 # Passages are three blocks long and start at every block.
 BLOCK_WORDS = 16
 BLOCKS = 3
-DIMENSIONS = 128
-LEAST_COSINE = 0.45
+DIMENSIONS = 192
+LEAST_COSINE = 0.33
 LEAST_SHARE = 0.6
 ANSWER_SHARE = 0.5
 # Words more frequent than this tell nothing about a passage.
@@ -70,14 +71,18 @@ def _groups(texts: pd.Series, size: int = 200) -> Iterator[tuple[np.ndarray, np.
         yield hash_words(as_bytes(texts.iloc[at : at + size]))
 
 
-def _latent_space(texts: DataFrame, terms, seed: int = 7) -> np.ndarray:
-    """Term directions: one pass of randomised subspace iteration over all passages."""
+def _latent_space(texts: DataFrame, terms, items: list[np.ndarray], seed: int = 7) -> np.ndarray:
+    """Term directions: one pass of randomised subspace iteration over all passages.
+
+    The benchmark texts count as passages too, with as much weight in sum as
+    the corpus, so that a text the corpus hardly holds has its place.
+    """
     n = len(terms.value.weights)
     start = np.random.default_rng(seed).standard_normal((n, min(DIMENSIONS, n))).astype(np.float32)
     if n == 0:
         return start
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def project(batches: Iterable[pd.DataFrame]) -> np.ndarray:
         known = terms.value
         weighted = start * known.weights[:, None]
         out = np.zeros(start.shape, dtype=np.float64)
@@ -91,22 +96,15 @@ def _latent_space(texts: DataFrame, terms, seed: int = 7) -> np.ndarray:
                 order = np.argsort(term, kind="stable")
                 cuts = np.flatnonzero(np.diff(term[order], prepend=-1))
                 out[term[order][cuts]] += np.add.reduceat(passages[own[order]], cuts)
-        out *= known.weights[:, None]
-        for i in range(0, n, 1000):
-            yield pd.DataFrame({"part": [i], "sums": [out[i : i + 1000].astype(np.float32).tobytes()]})
-
-    def total(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, values in zip(batch["part"], batch["sums"]):
-                sums[part] = sums.get(part, 0) + np.frombuffer(values, dtype=np.float32).astype(np.float64)
-        yield pd.DataFrame({"part": list(sums), "sums": [s.tobytes() for s in sums.values()]})
-
-    schema = "part int, sums binary"
-    image = np.zeros(start.shape)
-    for part, sums in texts.mapInPandas(run, schema).repartition("part").mapInPandas(total, schema).collect():
-        rows = np.frombuffer(sums).reshape(-1, start.shape[1])
-        image[part : part + len(rows)] = rows
+        return out * known.weights[:, None]
+
+    image = task_sums(texts, project, start.size).reshape(start.shape)
+    own = np.zeros((len(items), n))
+    for row, words in zip(own, items):
+        term = terms.value.of_slot[_slots(words)]
+        np.add.at(row, term[term >= 0], terms.value.weights[term[term >= 0]])
+    texts_image = own.T @ (own @ start)
+    image = image / max(np.linalg.norm(image), 1e-9) + texts_image / max(np.linalg.norm(texts_image), 1e-9)
     basis, _ = np.linalg.qr(image)
     return basis.astype(np.float32)
 
@@ -139,9 +137,8 @@ class _Matcher:
         self.queries = queries / np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
         self.answers = []
         for _, words in items:
-            term = terms.of_slot[_slots(words)]
-            weight = np.where(term >= 0, terms.weights[term] if len(terms.weights) else 0, 0)
-            self.answers.append(set(words[np.argsort(-weight, kind="stable")[: max(1, len(words) // 4)]].tolist()))
+            telling = words[terms.of_slot[_slots(words)] >= 0]
+            self.answers.append(set((telling if len(telling) else words).tolist()))
 
     def _candidates(self, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Text, first word of the passage in the group, and item."""
@@ -199,7 +196,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     texts, context = docs.select(F.col(text_col).alias("text")), docs.sparkSession.sparkContext
     corpus = slot_counts(texts, lambda batch: np.concatenate([np.zeros(0, dtype=np.uint64), *(w for w, _ in _groups(batch["text"]))]))
     terms = context.broadcast(_Terms(corpus, words))
-    model = context.broadcast((_latent_space(texts, terms), own))
+    model = context.broadcast((_latent_space(texts, terms, [w for _, w in own]), own))
     docs = docs.drop("leaks")
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

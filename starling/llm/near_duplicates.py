@@ -85,10 +85,12 @@ def _describe(docs: DataFrame, order) -> DataFrame:
                 rows.append((node, len(found), matches, prefix))
             out = pd.DataFrame(rows, columns=["node", "size", "matches", "prefix"])
             out.insert(0, "id", batch["id"].to_numpy())
+            out.insert(1, "text_key", batch["text_key"].to_numpy())
             yield out
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(run, f"id {id_type}, node long, size int, matches int, prefix binary")
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    return keyed.mapInPandas(run, f"id {id_type}, text_key long, node long, size int, matches int, prefix binary")
 
 
 def _shared_postings(described: DataFrame, order, buckets: int) -> DataFrame:
@@ -182,10 +184,11 @@ def _verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, rest: boo
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_shingles, component_id) for each row of ``docs``.
+    """(id, n_shingles, component_id, text_key) for each row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links, the row's own
-    included.
+    included. ``text_key`` is Spark's xxhash64 of the text, to tell apart rows
+    that repeat an id.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -269,4 +272,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("id").alias(id_col),
         F.col("size").cast("long").alias("n_shingles"),
         F.when(F.col("size") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
+        "text_key",
     )

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import language, near_duplicates, packed_ids, sentencepieces, token_counts, warc
+from starling.llm import decontamination, language, maxent, near_duplicates, packed_ids, quality, secrets, sentencepieces, token_counts, warc
 from starling.session import scratch_root
 from starling.sources.tables import read_given
 
@@ -66,3 +66,27 @@ def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_given(spark, folder, "documents")
     files = packed_ids.write_token_files(docs, vocabulary(BYTE_PAIRS), scratch_root(spark, "token-ids"), END_OF_DOCUMENT)
     return packed_ids.read_token_files(files).withColumnRenamed("id", "doc_id")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and whether the rules and its group keep it."""
+    judged = quality.judge(read_given(spark, folder, "documents").select("doc_id", "lang", "source", "text"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability, learned from four fifths of them."""
+    return maxent.score_texts(read_given(spark, folder, "documents"), language.in_fold("doc_id", 1))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each confirmed secret stands in its document."""
+    return secrets.find_secrets(read_given(spark, folder, "documents"), vocabulary(PIECES)).drop("text_key")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each benchmark item found in a document, and the share of its words found."""
+    docs = read_given(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, read_given(spark, folder, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))

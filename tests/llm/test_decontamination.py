@@ -33,7 +33,8 @@ def test_exact_and_reworded_leaks(spark, prose):
     bench = spark.createDataFrame([("x", i, " ".join(t)) for i, t in items] + [("x", 95, None), ("x", 96, " "), ("x", None, "a b")], "doc_id string, item_id long, text string")
     found = {r.doc_id: {x.item_id for x in r.leaks} for r in find_leaks(df, bench).collect()}
     assert len(found) == len(docs)
-    assert all(expected[d] in found[d] for d in expected)
+    missed = {d: (i, len(dict(items)[i])) for d, i in expected.items() if i not in found[d]}
+    assert not missed
     clean = [d for d in found if d not in expected and found[d] - {0, 1}]
     assert not clean
     assert find_leaks(df.limit(0), bench).collect() == []

@@ -54,7 +54,7 @@ def test_components_equal_brute_force(spark, prose, seed):
     rows += [(1, None), (2, ""), (3, " \n\t"), (4, "One two"), (5, "one  TWO"), (6, "two one"), (7, "Été a"), (8, "été a"), (None, "one two")]
     rng.shuffle(rows)
     df = spark.createDataFrame([("en", d, 0, t) for d, t in rows], SCHEMA).repartition(5)
-    found = sorted((tuple(r) for r in near_duplicates(df).collect()), key=str)
+    found = sorted((tuple(r)[:3] for r in near_duplicates(df).collect()), key=str)
     assert found == brute_force(rows)
 
 
