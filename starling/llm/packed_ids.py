@@ -45,7 +45,7 @@ MAGIC = b"STARIDS1"
 NO_ID = -(2**63)
 _HEAD = np.dtype([("minimum", "<u4"), ("width", "u1"), ("exceptions", "<u2")])
 _DOC = np.dtype([("id", "<i8"), ("tokens", "<u8")])
-_WORD_CACHE = 500_000
+_WORD_CACHE = 900_000
 
 
 def pack_block(values: np.ndarray, percentile: float = PERCENTILE) -> bytes:
