@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 
 from starling.llm.components import components
 from starling.llm.tables import SLOTS, saved, slot_counts
-from starling.llm.words import as_bytes, mix, shingle_sets
+from starling.llm.words import as_bytes, hash_words, mix, shingle_sets, weighted_shingle_sets
 
 PERCENT = 75
 MOST_MATCHES = 8
 # Reading one list entry counts 1; verifying a pair costs about this many.
 VERIFY_COST = 200
+# Shingles expected more than 2^-12 times by their words alone are put back.
+EXPECTED_FROM = 12
 
 _POSTING = np.dtype([("token", "<i8"), ("node", "<i8"), ("size", "<i4"), ("level", "u1"), ("matches", "u1")])
 
@@ -46,21 +48,37 @@ def _node(found: np.ndarray) -> int:
 
 
 class _Order:
-    """The global order of shingles: by how far a slot stands above the noise, then by hash."""
+    """The global order of shingles: those expected or found to be frequent come last.
+
+    A shingle is expected as often as its words' frequencies imply, which puts
+    chance meetings of everyday words behind telling ones. Whole passages that
+    many documents share stand out in the counts of shingles by hash slot.
+    """
 
     def __init__(self, counts: np.ndarray):
-        mean = float(counts.mean())
-        above = np.maximum(0, counts - mean - 3 * np.sqrt(mean))
+        words, shingles = counts[:SLOTS], counts[SLOTS:]
+        total = max(1, int(words.sum()))
+        # In eighths of a power of two, so that sums are exact.
+        self.rarity = np.round(8 * np.log2((words + 1) / total)).astype(np.int32)
+        self.total = round(8 * np.log2(total))
+        mean = float(shingles.mean())
+        above = np.maximum(0, shingles - mean - 3 * np.sqrt(mean))
         self.rank = np.ceil(np.log2(1 + above)).astype(np.uint8)
         self.extra = np.maximum(1, above).astype(np.float32)
 
     def slots(self, found: np.ndarray) -> np.ndarray:
         return (found & np.uint64(SLOTS - 1)).astype(np.int64)
 
-    def prefix(self, found: np.ndarray) -> tuple[np.ndarray, int]:
+    def sets(self, texts: list[bytes]) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+        """Each text's shingles with the part of their rank that their words give."""
+        words, counts = hash_words(texts)
+        for found, rarity in weighted_shingle_sets(words, counts, self.rarity[self.slots(words)]):
+            yield found, np.maximum(0, (rarity + self.total) // 8 + EXPECTED_FROM)
+
+    def prefix(self, found: np.ndarray, expected: np.ndarray) -> tuple[np.ndarray, int]:
         """The longest prefix in use, and the number of matches chosen."""
         slots = self.slots(found)
-        order = np.lexsort((found, self.rank[slots]))
+        order = np.lexsort((found, np.maximum(expected, self.rank[slots])))
         free = len(found) - _least_overlap(len(found))
         order = order[: free + MOST_MATCHES]
         choices = np.arange(1, min(MOST_MATCHES, _least_overlap(len(found))) + 1)
@@ -76,11 +94,11 @@ def _describe(docs: DataFrame, order) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             rows = []
-            for found in shingle_sets(as_bytes(batch["text"])):
+            for found, expected in order.value.sets(as_bytes(batch["text"])):
                 node, prefix, matches = _node(found), None, 0
                 if len(found) and node not in seen:
                     seen.add(node)
-                    tokens, matches = order.value.prefix(found)
+                    tokens, matches = order.value.prefix(found, expected)
                     prefix = tokens.tobytes()
                 rows.append((node, len(found), matches, prefix))
             out = pd.DataFrame(rows, columns=["node", "size", "matches", "prefix"])
@@ -170,16 +188,15 @@ def _verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, rest: boo
                 common = np.isin(x, y, assume_unique=True, kind="sort")
                 overlap = int(common.sum())
                 union = len(x) + len(y) - overlap
-                # Far apart, the count alone is bound enough.
                 near = rest and 100 * overlap >= 40 * union
-                rows.append((a, b, overlap, 100 * overlap >= PERCENT * union, len(x) - overlap, x[~common] if near else None))
-            yield pd.DataFrame(rows, columns=["a", "b", "overlap", "linked", "others", "rest"])
+                rows.append((a, b, overlap, 100 * overlap >= PERCENT * union, x[~common] if near else None))
+            yield pd.DataFrame(rows, columns=["a", "b", "overlap", "linked", "rest"])
 
     every = docs.select("text", F.xxhash64("id").alias("key")).mapInPandas(sets, "node long, found binary")
     every = every.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("found").alias("found"))
     every = saved(every, "sets")
     left, right = (every.select(F.col("node").alias(c), F.col("found").alias(f"found_{c}")) for c in "ab")
-    schema = "a long, b long, overlap int, linked boolean, others int, rest array<long>"
+    schema = "a long, b long, overlap int, linked boolean, rest array<long>"
     return saved(pairs.select("a", "b").join(left, "a").join(right, "b").mapInPandas(compare, schema), "verified")
 
 
@@ -193,74 +210,74 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    def shingles(batch: pd.DataFrame) -> np.ndarray:
-        return np.concatenate([np.zeros(0, dtype=np.uint64), *shingle_sets(as_bytes(batch["text"]))])
+    def frequencies(batch: pd.DataFrame) -> np.ndarray:
+        """Words in the lower half of the slots, shingles in the upper."""
+        words, counts = hash_words(as_bytes(batch["text"]))
+        shingles = np.concatenate([words[:0], *(found for found, _ in weighted_shingle_sets(words, counts, None))])
+        return np.concatenate([words & np.uint64(SLOTS - 1), shingles & np.uint64(SLOTS - 1) | np.uint64(SLOTS)])
 
-    order = spark.sparkContext.broadcast(_Order(slot_counts(docs.select("text"), shingles)))
+    order = spark.sparkContext.broadcast(_Order(slot_counts(docs.select("text"), frequencies, 2 * SLOTS)))
     described = saved(_describe(docs, order), "described")
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     postings = saved(_shared_postings(described, order, buckets), "postings")
-
-    # First, every class in a list is compared with the list's smallest one.
-    # This links groups of near copies without forming their pairs.
-    centres = postings.groupBy("token").agg(F.min(F.struct("node", "size")).alias("c"), F.count("*").alias("n")).where("n > 1")
-    listed = postings.join(centres.select("token", F.col("c.node").alias("centre"), F.col("c.size").alias("centre_size")), "token")
-    first = saved(listed.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct(), "met")
+    # Who shares fewer entries with all others than a match needs has no match.
+    enough = postings.groupBy("node").agg(F.count("*").alias("n"), F.first("matches").alias("m")).where("n >= m")
+    postings = saved(postings.join(enough.select("node", F.col("n").alias("shared")), "node"), "postings")
+
+    # First, every class in a list is compared with the one that shares the
+    # most entries: the text that others were copied from rather than an edited
+    # copy. This links groups of near copies without forming their pairs.
+    centres = postings.groupBy("token").agg(F.max(F.struct("shared", "node")).alias("c"), F.count("*").alias("n")).where("n > 1")
+    listed = postings.join(centres.select("token", F.col("c.node").alias("centre")), "token")
+    first = listed.where("node <> centre").groupBy(F.col("node").alias("a"), F.col("centre").alias("b")).agg(F.count("*").alias("n"), F.first("matches").alias("m"))
+    first = saved(first.where("n >= m").select("a", "b"), "met")
     first = _verified(docs, described, first, rest=True)
     links = first.where("linked").select("a", "b")
     groups = components(links)
 
-    # Shingles of a class outside its centre that other classes of the
-    # centre have too: all that two of them can share beside the centre's.
-    outside = first.where("rest is not null").select("a", "b", F.explode("rest").alias("token"))
+    # Each class near a centre refers to the nearest one. Beside what
+    # both share with it, two classes can only share what lies outside it, and
+    # of that only shingles that several of its classes have.
+    near = first.where("rest IS NOT NULL").groupBy(F.col("a").alias("node")).agg(F.max(F.struct("overlap", "b", "rest")).alias("r")).select("node", "r.*")
+    outside = near.select("node", "b", F.explode("rest").alias("token"))
     common = outside.groupBy("b", "token").agg(F.count("*").alias("n")).where("n > 1").select("b", "token")
-    spare = outside.join(common, ["b", "token"]).groupBy("a", "b").agg(F.count("*").alias("spare"))
-    reach = first.join(spare, ["a", "b"], "left").select(
-        F.col("a").alias("node"),
-        F.col("b").alias("centre"),
-        "overlap",
-        "others",
-        F.when(F.col("rest").isNotNull(), F.coalesce("spare", F.lit(0))).alias("spare"),
-    )
-    listed = (
-        listed.join(reach, ["node", "centre"], "left")
-        .join(groups, "node", "left")
-        .join(groups.select(F.col("node").alias("centre"), F.col("component").alias("home")), "centre", "left")
-        .withColumns(
-            {
-                "overlap": F.coalesce("overlap", "size"),
-                "others": F.coalesce("others", F.lit(0)),
-                "spare": F.when(F.col("node") == F.col("centre"), 0).otherwise(F.col("spare")),
-                "component": F.coalesce("component", "node"),
-                "home": F.coalesce("home", "centre"),
-            }
-        )
+    spare = outside.join(common, ["b", "token"]).groupBy("node").agg(F.count("*").alias("spare"))
+    reach = near.join(spare, "node", "left").select("node", F.col("b").alias("reference"), "overlap", F.coalesce("spare", F.lit(0)).alias("spare"))
+    home = groups.select(F.col("node").alias("centre"), F.col("component").alias("home"))
+    listed = listed.join(reach, "node", "left").join(groups, "node", "left").join(home, "centre", "left")
+    listed = listed.withColumns(
+        {
+            "reference": F.coalesce("reference", "node"),
+            "overlap": F.coalesce("overlap", "size"),
+            "spare": F.coalesce("spare", F.lit(0)),
+            "component": F.coalesce("component", "node"),
+            "home": F.coalesce("home", "centre"),
+        }
     )
     listed = saved(listed, "listed")
     # Then the classes outside the centre's component meet all others of the
-    # list, unless the two overlaps with the centre rule a link out.
+    # list, unless a common reference rules a link out.
     x, y = listed.where("component <> home").alias("x"), listed.alias("y")
-    matches = F.least("x.matches", "y.matches")
-    both_near = F.col("x.spare").isNotNull() & F.col("y.spare").isNotNull()
-    spare = F.when(both_near, F.least("x.spare", "y.spare")).otherwise(F.least("x.others", "y.others"))
-    most = F.least("x.overlap", "y.overlap") + spare
-    near = (
+    matches = F.greatest("x.matches", "y.matches")
+    most = F.least("x.overlap", "y.overlap") + F.least("x.spare", "y.spare")
+    possible = (100 + PERCENT) * most >= PERCENT * (F.col("x.size") + F.col("y.size"))
+    meet = (
         (F.col("x.token") == F.col("y.token"))
         & (F.col("x.component") != F.col("y.component"))
         & ((F.col("y.component") == F.col("y.home")) | (F.col("x.node") < F.col("y.node")))
         & (F.col("x.level") <= matches)
         & (F.col("y.level") <= matches)
         & (100 * F.least("x.size", "y.size") >= PERCENT * F.greatest("x.size", "y.size"))
-        & ((100 + PERCENT) * most >= PERCENT * (F.col("x.size") + F.col("y.size")))
+        & ((F.col("x.reference") != F.col("y.reference")) | possible)
     )
     met = (
-        x.join(y, near)
+        x.join(y, meet)
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), matches.alias("m"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("n"), F.first("m").alias("m"))
         .where("n >= m")
     )
-    known = first.select(F.col("b").alias("a"), F.col("a").alias("b"))  # a centre is the smaller node
+    known = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     second = _verified(docs, described, saved(met.join(known, ["a", "b"], "left_anti"), "met"), rest=False)
     links = links.union(second.where("linked").select("a", "b"))
 

@@ -106,22 +106,30 @@ def shingle_sets(texts: list[bytes], width: int = SHINGLE_WORDS) -> Iterable[np.
     A text of fewer than ``width`` words has its whole word sequence as its
     only shingle; a text without words has none.
     """
-    hashes, counts = hash_words(texts)
+    return (found for found, _ in weighted_shingle_sets(*hash_words(texts), None, width))
+
+
+def weighted_shingle_sets(hashes: np.ndarray, counts: np.ndarray, weights: np.ndarray | None, width: int = SHINGLE_WORDS) -> Iterable[tuple]:
+    """As ``shingle_sets`` from hashed words, with the sum of each shingle's word weights."""
     factors = mix(np.arange(1, width + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
     rolled = np.zeros(max(0, len(hashes) - width + 1), dtype=np.uint64)
+    weights = np.zeros(len(hashes), dtype=np.int32) if weights is None else weights
+    sums = np.zeros(len(rolled), dtype=np.int32)
     for i in range(width if len(rolled) else 0):
         rolled += hashes[i : i + len(rolled)] * factors[i]
+        sums += weights[i : i + len(rolled)]
     rolled = mix(rolled)
     end = 0
     for n in counts:
         start, end = end, end + int(n)
         if n >= width:
-            found = np.sort(rolled[start : end - width + 1])
-            yield found[np.concatenate(([True], found[1:] != found[:-1]))]
+            found, first = np.unique(rolled[start : end - width + 1], return_index=True)
+            yield found, sums[start + first]
         elif n:
-            yield mix(np.array([np.sum(hashes[start:end] * factors[:n]) + np.uint64(n)], dtype=np.uint64))
+            whole = np.array([np.sum(hashes[start:end] * factors[:n]) + np.uint64(n)], dtype=np.uint64)
+            yield mix(whole), weights[start:end].sum(keepdims=True)
         else:
-            yield np.zeros(0, dtype=np.uint64)
+            yield np.zeros(0, dtype=np.uint64), weights[:0]
 
 
 def as_bytes(texts: Iterable[str | None]) -> list[bytes]:
