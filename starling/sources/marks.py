@@ -35,15 +35,12 @@ def current_mark(history: DataFrame, source: str) -> str | None:
 def last_success(history: DataFrame, source: str) -> Column | None:
     """End time of the last successful run, as a timestamp literal, or None.
 
-    The value travels as UTC text so it does not depend on the Python
-    process's time zone.
+    The value travels as microseconds since 1970, whatever the time zones.
     """
-    row = _succeeded(history, source).agg(
-        F.date_format(F.max("updated_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t")
-    ).first()
+    row = _succeeded(history, source).agg(F.unix_micros(F.max("updated_at")).alias("t")).first()
     if row is None or row[0] is None:
         return None
-    return F.lit(row[0]).cast("timestamp")
+    return F.timestamp_micros(F.lit(row[0]))
 
 
 def run_row(spark: SparkSession, source: str, last_load: str | None, status: str = "succeeded") -> DataFrame:

@@ -35,6 +35,12 @@ def read_feed_declared(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Writes ``df``; a partition's rows are gathered first, so that it gets few files.
+
+    Oversized partitions are split again by adaptive execution.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

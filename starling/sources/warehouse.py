@@ -22,6 +22,9 @@ def _quote(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
 
+_NEXT, _FIRST = "__next", "__first"
+
+
 class Warehouse:
     """Tables of one catalog schema whose files live under ``root``."""
 
@@ -35,8 +38,20 @@ class Warehouse:
         return f"`{self.schema}`.`{table}`"
 
     def exists(self, table: str) -> bool:
+        """True if the table is there, after finishing a swap that was cut off."""
+        if self._known(table):
+            return True
+        if self._known(f"{table}{_NEXT}"):
+            self._rename(f"{table}{_NEXT}", table)
+            return True
+        return False
+
+    def _known(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.schema}.{table}")
 
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(old)} RENAME TO {self.name(new)}")
+
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
@@ -125,18 +140,32 @@ class Warehouse:
     def repoint(
         self, table: str, path: str, partition_by: list[str] | None = None, schema: T.StructType | None = None
     ) -> None:
-        if self.exists(table) and not partition_by:
+        """Make the table show the data at ``path``.
+
+        A partitioned table is registered in full under another name before
+        it takes the old one's place, so a run stopped at any point leaves
+        the old table, the new one, or a swap that ``exists`` finishes.
+        """
+        replaced = self.exists(table)
+        if replaced and not partition_by:
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{_quote(path)}'")
             self.spark.catalog.refreshTable(f"{self.schema}.{table}")
             return
-        if self.exists(table):
-            self.spark.sql(f"DROP TABLE {self.name(table)}")
         if schema is not None and partition_by:
             # Partition columns go last in a partitioned table's declared schema.
             rest = [f for f in schema.fields if f.name not in partition_by]
             last = [schema[c] for c in partition_by]
             schema = T.StructType(rest + last)
-        self.attach(table, path, schema if partition_by else None, partition_by)
-        if partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
+        if not partition_by:
+            self.attach(table, path)
+            self.spark.catalog.refreshTable(f"{self.schema}.{table}")
+            return
+        # Only a successor of an existing table may be taken up by ``exists``.
+        new = f"{table}{_NEXT if replaced else _FIRST}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(new)}")
+        self.attach(new, path, schema, partition_by)
+        self.spark.sql(f"MSCK REPAIR TABLE {self.name(new)}")
+        if replaced:
+            self.spark.sql(f"DROP TABLE {self.name(table)}")
+        self._rename(new, table)
         self.spark.catalog.refreshTable(f"{self.schema}.{table}")

@@ -16,16 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from starling.carsales import RAW_COLUMNS, RAW_SCHEMA
 
 
-def feed_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, files_per_trigger: int | None = None
-) -> DataFrame:
-    """The raw feed files of ``folder`` (those matching ``file_glob``) as a stream."""
+def feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The raw feed files at ``path``, a folder or a single file, as a stream."""
     reader = spark.readStream.schema(RAW_SCHEMA).format("parquet")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    return reader.load(folder).select(*RAW_COLUMNS)
+    return reader.load(path).select(*RAW_COLUMNS)
 
 
 def _finish(writer: DataStreamWriter, checkpoint: str, once: bool) -> StreamingQuery:

@@ -24,7 +24,7 @@ from starling.operators.extract import arrived_after
 from starling.operators.merge import upsert_grain, upsert_members
 from starling.plans.star import Star
 from starling.sources.marks import last_success
-from starling.sources.tables import read_given
+from starling.sources.tables import read_given, table_path
 from starling.streaming.daily import daily_totals, quarantined
 from starling.streaming.feed import feed_stream, for_each_batch, to_parquet
 
@@ -32,13 +32,15 @@ from starling.streaming.feed import feed_stream, for_each_batch, to_parquet
 RECORD_COLUMNS = [c for c in RAW_COLUMNS if c != "landed_at"]
 
 
-# Files taken per micro-batch: a first run over a large backlog proceeds in
-# bounded steps, each checkpointed, instead of one batch over everything.
-FILES_PER_TRIGGER = 1000
-
-
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_stream(spark, folder, f"{SOURCE_NAME}.parquet", FILES_PER_TRIGGER)
+    """The feed as a stream, be it one file or a folder of part files.
+
+    A run takes its whole backlog as one batch, so results do not depend on
+    how the feed is split into files.
+    """
+    path = table_path(folder, SOURCE_NAME)
+    # A file stream takes a single file only by way of a pattern.
+    return feed_stream(spark, f"{path[:-1]}[{path[-1]}]")
 
 
 def _since_last_load(spark: SparkSession, folder: str) -> DataFrame:

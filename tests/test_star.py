@@ -9,6 +9,7 @@ from starling.plans.dimensions import merge_dimension
 from starling.plans.fact import BLOCK, merge_fact
 from starling.plans.star import GoldTablesExist, Star
 from starling.sources.tables import read_feed, read_given
+from starling.sources.warehouse import Warehouse
 
 
 def _rows(df):
@@ -107,3 +108,32 @@ def test_block_stats_follow_the_fact(spark, sf001):
         assert tuple(stats) == tuple(direct)
     summary = {r.table_name: r for r in star.summary().collect()}
     assert summary["fact_sales"].row_count == star.fact().count()
+
+
+def test_partitioned_table_survives_a_stop_at_any_catalog_step(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path), "swap_test")
+    wh.publish("t", spark.createDataFrame([(1, 1)], "a int, p int"), ["p"])
+    new = spark.createDataFrame([(2, 1), (3, 2)], "a int, p int")
+    plain = type(spark).sql
+    for stop in range(1, 12):
+        steps = [0]
+
+        def sql(self, text, *args, steps=steps, stop=stop, **more):
+            if text.startswith(("ALTER", "DROP", "CREATE", "MSCK")):
+                steps[0] += 1
+                if steps[0] == stop:
+                    raise RuntimeError("stopped")
+            return plain(self, text, *args, **more)
+
+        monkeypatch.setattr(type(spark), "sql", sql)
+        try:
+            wh.publish("t", new, ["p"])
+            finished = True
+        except RuntimeError:
+            finished = False
+        monkeypatch.undo()
+        assert wh.exists("t") and wh.table("t").count() in (1, 2)
+        if finished:
+            break
+    assert finished and {r.a for r in wh.table("t").collect()} == {2, 3}
+    assert len(list(tmp_path.glob("t/*/p=1/*.parquet"))) == len(list(tmp_path.glob("t/*/p=1")))

@@ -1,16 +1,20 @@
 """Streams over small feeds written file by file: restarts, day closing, per-batch merges."""
 
 import datetime as dt
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from starling.carsales import BRANCH, RAW_COLUMNS
 from starling.plans.star import Star
 from starling.streaming.daily import daily_totals, quarantined
 from starling.streaming.feed import feed_stream, for_each_batch, to_parquet
+from starling.streaming import jobs
 from starling.streaming.jobs import branch_upsert_handler, first_arrivals, silver_stream
+from tests.conftest import spark_rows
 
 UTC = dt.timezone.utc
 ARROW_SCHEMA = pa.schema(
@@ -165,3 +169,13 @@ def test_day_close_runs_on_the_rocksdb_state_store(spark, tmp_path):
         assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [(dt.date(2023, 1, 1), 10, 2)]
     finally:
         spark.conf.unset(key)
+
+
+@pytest.mark.parametrize("job", [jobs.daily_revenue_late_cutoff, jobs.fact_upsert, jobs.raw_to_silver])
+def test_result_does_not_depend_on_how_the_feed_is_split(spark, sf001, tmp_path, job):
+    for name in os.listdir(sf001):
+        if name != "carsales_raw.parquet":
+            os.symlink(f"{sf001}/{name}", tmp_path / name)
+    rows = spark.read.parquet(f"{sf001}/carsales_raw.parquet")
+    rows.repartition(3).write.parquet(str(tmp_path / "carsales_raw.parquet"))
+    assert spark_rows(job(spark, str(tmp_path))) == spark_rows(job(spark, sf001))
