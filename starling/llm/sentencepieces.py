@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from starling.llm.memo import Memo
 
 SPACE = "▁"
+ROWS_AT_ONCE = 500
 # No token has a space mark after another character, so none crosses these.
 _CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -46,7 +48,7 @@ class PieceEncoder:
             if self._merge(piece) == [piece]:
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        self.fits = Memo(lambda pair: self._merge(pair[0] + pair[1]) == [*pair], 1_000_000)
+        self.fits = Memo(lambda pair: self._merge(pair[0] + pair[1]) == [*pair])
         self.chunks = Memo(self._chunk)
         self.words = Memo(lambda word: self._chunk(SPACE + word))
 
@@ -94,6 +96,12 @@ class PieceEncoder:
         return self.library.decode(ids)
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> PieceEncoder:
+    """Kept by a worker from task to task, with the words it knows."""
+    return PieceEncoder(model)
+
+
 def read_model(path: str) -> bytes:
     with open(path, "rb") as f:
         return f.read()
@@ -108,13 +116,15 @@ def encode_and_decode(docs: DataFrame, model_path: str, text_col: str = "text")
     kept = [c for c in docs.columns if c not in (text_col, "ids", "decoded")]
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(model.value)
+        encoder = _encoder(model.value)
         for batch in batches:
-            texts = batch.pop("text of this row")
-            ids = [encoder.encode(t) for t in texts]
-            batch["ids"] = pd.Series([np.array(i, dtype=np.int32) for i in ids], index=batch.index, dtype=object)
-            batch["decoded"] = pd.Series([encoder.decode(i) if i else "" for i in ids], index=batch.index, dtype=object)
-            yield batch
+            # Ids take more room than texts, so they go out a few rows at a time.
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[at : at + ROWS_AT_ONCE].copy()
+                ids = [encoder.encode(t) for t in part.pop("text of this row")]
+                part["ids"] = pd.Series([np.array(i, dtype=np.int32) for i in ids], index=part.index, dtype=object)
+                part["decoded"] = pd.Series([encoder.decode(i) if i else "" for i in ids], index=part.index, dtype=object)
+                yield part
 
     source = docs.select(*kept, F.col(text_col).alias("text of this row"))
     schema = docs.select(*kept, F.array(F.lit(0)).alias("ids"), F.lit("").alias("decoded")).schema
