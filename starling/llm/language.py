@@ -32,23 +32,33 @@ LONGEST = 32
 ANY_CHARACTER = 1e-7
 KEPT_WORDS = 300_000
 
+_MATCH = np.dtype([("last", "<i8"), ("piece", "<i8")])
+
 
 class Segmentations:
     """All segmentations of words into the pieces of a vocabulary."""
 
     def __init__(self, pieces: Iterable[str]):
-        self.pieces = sorted({p.lower() for p in pieces})
+        self.pieces = sorted({p.lower() for p in pieces if not any(map(str.isspace, p))})
+        self.lengths = np.array([len(p) for p in self.pieces], dtype=np.int64)
         self.automaton = ahocorasick.Automaton()
         for i, piece in enumerate(self.pieces):
-            self.automaton.add_word(piece, (i, len(piece)))
+            self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
 
     def _matches(self, words: list[str]) -> tuple[np.ndarray, ...]:
-        """Word, start, end and piece of every match, ordered by end."""
-        found = [(w, end + 1 - n, end + 1, i) for w, word in enumerate(words) for end, (i, n) in self.automaton.iter(word)]
-        word, start, end, piece = np.array(found, dtype=np.int64).reshape(-1, 4).T
-        order = np.argsort(end, kind="stable")
-        return word[order], start[order], end[order], piece[order]
+        """Word, start, end and piece of every match, ordered by end.
+
+        The automaton reads all words in one go; no piece spans a line break.
+        Words have at most 32,767 characters.
+        """
+        found = np.fromiter(self.automaton.iter("\n".join(words)), dtype=_MATCH)
+        firsts = np.cumsum([0] + [len(w) + 1 for w in words])
+        word = np.searchsorted(firsts, found["last"], side="right") - 1
+        end = found["last"] + 1 - firsts[word]
+        order = np.argsort(end.astype(np.int16), kind="stable")
+        word, end, piece = word[order], end[order], found["piece"][order]
+        return word, end - self.lengths[piece], end, piece
 
     def _forward(self, words: list[str], matches: tuple, weights: np.ndarray) -> np.ndarray:
         word, start, end, piece = matches
