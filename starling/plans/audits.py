@@ -177,16 +177,18 @@ def dim_key_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows and revenue of the increment in bronze, silver and the fact source."""
-    inc = _increment(spark, folder)
-    grains = keep_greatest(inc, GRAIN_IDS, ["Revenue", "Units_Sold"])
+    """Rows and revenue of the increment as written to bronze and silver, and in the fact source."""
+    star = Star.fresh(spark, "reconciliation")
+    bronze = star.land_bronze(_increment(spark, folder))
+    silver = star.publish_silver(bronze)
+    grains = keep_greatest(silver, GRAIN_IDS, ["Revenue", "Units_Sold"])
 
     def totals(df: DataFrame, layer: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("row_count"), F.sum("Revenue").alias("revenue_sum")).select(
             F.lit(layer).alias("layer"), "row_count", "revenue_sum"
         )
 
-    layers = totals(inc, "bronze").unionByName(totals(inc, "silver")).unionByName(totals(grains, "fact_source"))
+    layers = totals(bronze, "bronze").unionByName(totals(silver, "silver")).unionByName(totals(grains, "fact_source"))
     # Three rows: a window over all of them is a one-task window over three rows.
     bronze_rows = F.max(F.when(F.col("layer") == "bronze", F.col("row_count"))).over(Window.partitionBy())
     return layers.select("layer", "row_count", "revenue_sum", (bronze_rows - F.col("row_count")).alias("dropped_rows"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starling.carsales import RAW_COLUMNS, SOURCE_NAME
 from starling.operators.enrich import enrich, validate, with_sale_month
 from starling.operators.extract import above_mark, arrived_after, date_range
-from starling.plans.star import LOAD_RUNS, Star
+from starling.plans.star import Star
 from starling.sources.tables import read_feed, read_feed_declared, table_path, write_parquet
 from starling.sources.warehouse import Warehouse
 from starling.session import scratch_root
@@ -60,9 +60,7 @@ def advance_mark(spark: SparkSession, folder: str) -> DataFrame:
     star = Star.fresh(spark, "mark").attach_given(folder, [])
     mark = star.mark()
     top = above_mark(read_feed(spark, folder), mark).agg(F.max("Date_ID")).first()[0]
-    star.record_mark(top if top is not None else mark)
-    latest = star.wh.table(LOAD_RUNS).where(F.col("source_name") == SOURCE_NAME)
-    return latest.orderBy(F.col("updated_at").desc()).limit(1).select("source_name", "last_load", "status", "updated_at")
+    return star.record_mark(top if top is not None else mark).select("source_name", "last_load", "status", "updated_at")
 
 
 def silver_from_feed(spark: SparkSession, folder: str) -> DataFrame:

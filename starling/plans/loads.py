@@ -17,6 +17,7 @@ from starling.plans.dimensions import empty_dimension, merge_dimension, replay_b
 from starling.plans.fact import repair_fact
 from starling.plans.star import Star
 from starling.session import scratch_root
+from starling.sources.marks import now
 from starling.sources.tables import read_feed, table_path
 from starling.sources.warehouse import Warehouse
 from starling.spec import Dimension
@@ -105,7 +106,8 @@ def fact_sales_initial(spark: SparkSession, folder: str) -> DataFrame:
 def star_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """One refresh of the open increment through all layers; mark moved last."""
     star = Star.fresh(spark, "refresh").attach_given(folder)
-    return star.refresh(read_feed(spark, folder))
+    read_at = now()
+    return star.refresh(read_feed(spark, folder), read_at=read_at)
 
 
 def star_refresh_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +117,8 @@ def star_refresh_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     in already-loaded days: they update their grains in the fact.
     """
     star = Star.fresh(spark, "refresh-arrival").attach_given(folder)
-    return star.refresh(read_feed(spark, folder), by_arrival=True)
+    read_at = now()
+    return star.refresh(read_feed(spark, folder), by_arrival=True, read_at=read_at)
 
 
 def star_restart(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from starling.operators.extract import above_mark, arrived_after
 from starling.plans.dimensions import empty_dimension, members_by_dimension, merge_members, replay_members
 from starling.plans.fact import BLOCK, empty_fact, merge_fact, merge_fact_blocks, reduce_grain, resolve_keys, touched_blocks, with_block
 from starling.session import scratch_root
-from starling.sources.marks import HISTORY_SCHEMA, current_mark, last_success, run_row
+from starling.sources.marks import HISTORY_SCHEMA, current_mark, last_success, now, run_row
 from starling.sources.tables import table_path, write_parquet
 from starling.sources.warehouse import Warehouse
 
@@ -95,11 +95,11 @@ class Star:
         self.wh.publish(FACT_STATS, block_stats(self.wh.table(SALES.name)))
         return self.fact()
 
-    def record_mark(self, last_load: str | None) -> DataFrame:
-        """Append a successful run with ``last_load`` to the load history."""
-        history = self.history().select(*HISTORY_SCHEMA.fieldNames())
-        runs = history.unionByName(run_row(self.spark, self.source, last_load))
-        return self.wh.publish(LOAD_RUNS, runs)
+    def record_mark(self, last_load: str | None, at: int | None = None) -> DataFrame:
+        """Append a successful run with ``last_load`` to the load history; returns its row."""
+        run = run_row(self.spark, self.source, last_load, at=at)
+        self.wh.publish(LOAD_RUNS, self.history().select(*HISTORY_SCHEMA.fieldNames()).unionByName(run))
+        return run
 
     # -- layers --------------------------------------------------------
     def land_bronze(self, rows: DataFrame, label: str = "increment") -> DataFrame:
@@ -142,17 +142,20 @@ class Star:
             self.wh.publish(FACT_STATS, block_stats(fact))
         return self.fact()
 
-    def refresh(self, feed: DataFrame, stop_after: str | None = None, by_arrival: bool = False) -> DataFrame:
+    def refresh(self, feed: DataFrame, stop_after: str | None = None, by_arrival: bool = False, read_at: int | None = None) -> DataFrame:
         """Load the increment above the mark into all five tables, then move the mark.
 
         With ``by_arrival`` the increment is instead every row that reached
-        staging after the last successful run ended, whatever its sale day,
+        staging after the last successful run, whatever its sale day,
         so late and restated sales are loaded too; the mark then never moves
-        backwards and the run's end time bounds the next increment.
+        backwards. ``read_at`` is a time just before ``feed`` was opened. The
+        run is recorded with it, so the next load by arrival also takes rows
+        that land while this one runs.
         ``stop_after='dimensions'`` ends the run once the dimensions are
         published, as an interrupted run would; running ``refresh`` again
         completes it.
         """
+        read_at = now() if read_at is None else read_at
         mark = self.mark()
         increment = arrived_after(feed, self.last_success()) if by_arrival else above_mark(feed, mark)
         bronze = self.land_bronze(increment)
@@ -162,7 +165,7 @@ class Star:
             return self.summary()
         self.merge_fact(silver)
         top = bronze.agg(F.max("Date_ID")).first()[0]
-        self.record_mark(max(top, mark) if (top is not None and mark is not None) else (top or mark))
+        self.record_mark(max(top, mark) if (top is not None and mark is not None) else (top or mark), read_at)
         return self.summary()
 
     def initial_load(self, rows: DataFrame, mark: str | None) -> DataFrame:

@@ -9,6 +9,8 @@ scan and skip row groups outside the increment.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +35,7 @@ def current_mark(history: DataFrame, source: str) -> str | None:
 
 
 def last_success(history: DataFrame, source: str) -> Column | None:
-    """End time of the last successful run, as a timestamp literal, or None.
+    """Time of the last successful run, as a timestamp literal, or None.
 
     The value travels as microseconds since 1970, whatever the time zones.
     """
@@ -43,11 +45,16 @@ def last_success(history: DataFrame, source: str) -> Column | None:
     return F.timestamp_micros(F.lit(row[0]))
 
 
-def run_row(spark: SparkSession, source: str, last_load: str | None, status: str = "succeeded") -> DataFrame:
-    """One load-run row stamped with the current time."""
+def now() -> int:
+    """The current time in microseconds since 1970."""
+    return time.time_ns() // 1000
+
+
+def run_row(spark: SparkSession, source: str, last_load: str | None, status: str = "succeeded", at: int | None = None) -> DataFrame:
+    """One load-run row stamped with ``at`` (see ``now``), or with the current time."""
     return spark.range(1).select(
         F.lit(source).alias("source_name"),
         F.lit(last_load).cast("string").alias("last_load"),
-        F.current_timestamp().alias("updated_at"),
+        F.timestamp_micros(F.lit(now() if at is None else at)).alias("updated_at"),
         F.lit(status).alias("status"),
     )

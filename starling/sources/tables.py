@@ -6,11 +6,19 @@ filter a caller adds afterwards is pushed into the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from starling.carsales import RAW_COLUMNS, RAW_SCHEMA, SOURCE_NAME
 
 
+class SchemaMismatch(ValueError):
+    """A delivered file does not have the declared columns."""
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -28,10 +36,29 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 def read_feed_declared(spark: SparkSession, path: str) -> DataFrame:
     """The raw feed read under its declared schema, with no inference.
 
-    A file whose column types do not fit the declared schema makes the read
-    fail instead of being coerced.
+    Every file is checked first: one that lacks a declared column or stores it
+    with another type raises ``SchemaMismatch`` instead of being coerced.
     """
-    return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
+    _check_columns(spark.read.option("mergeSchema", True), path)
+    rows = spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
+    # The merged schema hides a column that only some files lack. Such a file
+    # reads as NULL throughout, so only files with an empty column are opened.
+    filled = rows.groupBy(F.input_file_name().alias("file")).agg(*[F.count(c).alias(c) for c in RAW_COLUMNS])
+    for row in filled.where(F.least(*RAW_COLUMNS) == 0).select("file").toLocalIterator():
+        _check_columns(spark.read, unquote(row.file))
+    return rows
+
+
+def _check_columns(reader: DataFrameReader, path: str) -> None:
+    try:
+        found = {f.name: f.dataType for f in reader.parquet(path).schema}
+    except Py4JJavaError as e:
+        if "MERGE_SCHEMA" not in str(e):
+            raise
+        raise SchemaMismatch(f"the files of {path} differ in their column types") from e
+    wrong = [f.name for f in RAW_SCHEMA if found.get(f.name) != f.dataType]
+    if wrong:
+        raise SchemaMismatch(f"{path}: missing or of another type: {', '.join(wrong)}")
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starling.plans import ingest
+from starling.sources.tables import SchemaMismatch
 from tests.test_streams import ARROW_SCHEMA, _at, _row, _write
 
 
@@ -18,6 +19,24 @@ def test_landing_refuses_columns_of_the_wrong_type(spark, tmp_path):
         ingest.land_to_staging(spark, str(folder)).collect()
 
 
+@pytest.mark.parametrize("fault", ["missing", "renamed", "narrower"])
+@pytest.mark.parametrize("alone", [True, False])
+def test_landing_checks_every_file(spark, tmp_path, fault, alone):
+    files = tmp_path / "tables" / "carsales_raw.parquet"
+    _write(files, "a.parquet", [_row("BR1", 12, "DT20230101", _at(2023, 1, 1))])
+    good = pq.read_table(files / "a.parquet")
+    at = good.schema.get_field_index("Revenue" if fault == "narrower" else "DealerName")
+    if fault == "missing":
+        bad = good.remove_column(at)
+    elif fault == "renamed":
+        bad = good.rename_columns([c if i != at else "Dealer" for i, c in enumerate(good.column_names)])
+    else:
+        bad = good.set_column(at, "Revenue", good["Revenue"].cast(pa.int32()))
+    pq.write_table(bad, files / ("a.parquet" if alone else "b.parquet"))
+    with pytest.raises(SchemaMismatch):
+        ingest.land_to_staging(spark, str(tmp_path / "tables"))
+
+
 def test_landing_keeps_every_value(spark, tmp_path):
     folder = tmp_path / "tables"
     rows = [_row(" br1", 5, "DT2022-11-2", _at(2023, 1, 1)), _row(" br1", 5, "DT2022-11-2", _at(2023, 1, 1)), _row(None, None, None, _at(2023, 1, 2))]
