@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starling.carsales import DIMENSIONS, GIVEN_GOLD
-from starling.operators.extract import above_mark
+from starling.operators.extract import above_mark, arrived_after
 from starling.plans.dimensions import merge_dimension
 from starling.plans.fact import BLOCK, merge_fact
 from starling.plans.star import GoldTablesExist, Star
@@ -45,6 +45,15 @@ def test_initial_load_refuses_existing_tables(spark, sf001):
         star.initial_load(rows, "DT20190331")
 
 
+def test_rows_landing_during_a_load_come_with_the_next(spark, sf001):
+    star = Star.fresh(spark, "test-arrival")
+    feed = read_feed(spark, sf001)
+    middle = feed.agg(F.unix_micros(F.percentile_approx("landed_at", 0.5))).first()[0]
+    star.record_mark("DT20230101", at=middle)
+    late = feed.where(F.unix_micros("landed_at") > middle).count()
+    assert late > 0 and arrived_after(feed, star.last_success()).count() == late
+
+
 def test_refresh_twice_changes_nothing(spark, sf001):
     star = Star.fresh(spark, "test-replay").attach_given(sf001)
     feed = read_feed(spark, sf001)
