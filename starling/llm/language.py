@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -32,8 +33,6 @@ LONGEST = 32
 ANY_CHARACTER = 1e-7
 KEPT_WORDS = 300_000
 
-_MATCH = np.dtype([("last", "<i8"), ("piece", "<i8")])
-
 
 class Segmentations:
     """All segmentations of words into the pieces of a vocabulary."""
@@ -52,12 +51,13 @@ class Segmentations:
         The automaton reads all words in one go; no piece spans a line break.
         Words have at most 32,767 characters.
         """
-        found = np.fromiter(self.automaton.iter("\n".join(words)), dtype=_MATCH)
+        found = np.fromiter(chain.from_iterable(self.automaton.iter("\n".join(words))), dtype=np.int64)
+        last, piece = found[::2], found[1::2]
         firsts = np.cumsum([0] + [len(w) + 1 for w in words])
-        word = np.searchsorted(firsts, found["last"], side="right") - 1
-        end = found["last"] + 1 - firsts[word]
+        word = np.searchsorted(firsts, last, side="right") - 1
+        end = last + 1 - firsts[word]
         order = np.argsort(end.astype(np.int16), kind="stable")
-        word, end, piece = word[order], end[order], found["piece"][order]
+        word, end, piece = word[order], end[order], piece[order]
         return word, end - self.lengths[piece], end, piece
 
     def _forward(self, words: list[str], matches: tuple, weights: np.ndarray) -> np.ndarray:
