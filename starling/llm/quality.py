@@ -8,8 +8,10 @@ quarters of its rows that lie closest together (the minimum covariance
 determinant, approached in concentration steps), and a text too far from the
 centre by Mahalanobis distance is rejected.
 
-A NULL text counts as empty. NULL languages and sources form groups of their
-own. A group with fewer than ``LEAST_GROUP`` rows to learn from rejects none.
+Every group is judged, however small: its estimates are drawn towards those of
+its language, and these towards those of all rows, the more the fewer rows
+there are to learn from. A NULL text counts as empty. NULL languages and
+sources form groups of their own.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from starling.llm.tables import saved
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 LEAST_WORDS = 50
-LEAST_GROUP = 40
+# The language, and all rows, count as this many rows in each group's estimates.
+PRIOR_ROWS = 10
 CORE_SHARE = 0.75
 STEPS = 4
 # Rates of longer texts are more exact, but texts differ by topic too: from
@@ -77,28 +80,48 @@ def _vectors(counts: DataFrame) -> DataFrame:
     n = F.greatest("n_words", F.lit(1)).cast("double")
     weight = F.sqrt(n * TOPIC_WORDS / (n + TOPIC_WORDS))
     rates = [F.col("word_chars") / n, *[F.sqrt(F.col(c) / n) for c in ("n_symbols", "n_dup_lines", "n_repeat_words")]]
-    centre = F.percentile_approx("v0", 0.5)
     out = counts.withColumns({v: r for v, r in zip(_VECTOR, rates)} | {"weight": weight})
     # Mean word lengths depend on the language, so noise is taken about the median.
-    middles = out.where("NOT base_failed").groupBy(*_GROUP).agg(centre.alias("middle"))
+    middles = _group_values(out.where("NOT base_failed"), {"middle": F.percentile_approx("v0", 0.5)})
     out = _with_group(out, middles)
     out = out.withColumn("v0", F.col("v0") - F.coalesce("middle", "v0"))
     return out.withColumns({v: F.col(v) * F.col("weight") for v in _VECTOR}).drop("weight", "middle")
 
 
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def _with_group(rows: DataFrame, groups: DataFrame, keys: list[str] = _GROUP) -> DataFrame:
     """Left join on language and source, which may be NULL."""
-    own = groups.select(*[F.col(g).alias(f"g_{g}") for g in _GROUP], *[c for c in groups.columns if c not in _GROUP])
-    on = [F.col(g).eqNullSafe(F.col(f"g_{g}")) for g in _GROUP]
-    return rows.join(own, on, "left").drop(*[f"g_{g}" for g in _GROUP])
+    own = groups.select(*[F.col(g).alias(f"g_{g}") for g in keys], *[c for c in groups.columns if c not in _GROUP])
+    on = [F.col(g).eqNullSafe(F.col(f"g_{g}")) for g in keys]
+    return rows.join(own, on, "left").drop(*[f"g_{g}" for g in keys])
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
-    """Centre and lower triangular root of the covariance of each group."""
+def _group_values(rows: DataFrame, values: dict[str, Column], size: Column | None = None) -> DataFrame:
+    """Aggregates of each group, drawn towards its language's and those towards all rows'.
+
+    ``size`` counts the rows that the values rest on, by default all.
+    """
+    size = F.count("*") if size is None else size
+    levels = saved(rows.rollup(*_GROUP).agg(F.grouping_id().alias("level"), size.alias("n"), *[v.alias(c) for c, v in values.items()]), "text-groups")
+
+    def drawn(own: DataFrame) -> DataFrame:
+        share = F.col("n") / (F.col("n") + PRIOR_ROWS)
+        mixed = {c: F.coalesce(share * F.col(c) + (1 - share) * F.col(f"p_{c}"), f"p_{c}") for c in values}
+        return own.select(*_GROUP, *[v.alias(c) for c, v in mixed.items()])
+
+    def prior(wider: DataFrame) -> DataFrame:
+        return wider.select(*_GROUP, *[F.col(c).alias(f"p_{c}") for c in values])
+
+    languages = drawn(levels.where("level = 1").crossJoin(prior(levels.where("level = 3")).drop(*_GROUP)))
+    return drawn(_with_group(levels.where("level = 0"), prior(languages), ["lang"]))
+
+
+def _estimates(rows: DataFrame, core: Column) -> DataFrame:
+    """Centre and lower triangular root of the covariance of each group's ``core``."""
     k = range(len(_VECTOR))
-    moments = [F.avg(v).alias(f"m{i}") for i, v in enumerate(_VECTOR)]
-    moments += [F.covar_pop(_VECTOR[i], _VECTOR[j]).alias(f"c{i}{j}") for i in k for j in k if j <= i]
-    out = rows.groupBy(*_GROUP).agg(*moments)
+    own = [F.when(core, F.col(v)) for v in _VECTOR]
+    moments = {f"m{i}": F.avg(own[i]) for i in k}
+    moments |= {f"c{i}{j}": F.covar_pop(own[i], own[j]) for i in k for j in k if j <= i}
+    out = _group_values(rows, moments, F.count(F.when(core, 1)))
     for i in k:
         for j in range(i + 1):
             rest = F.col(f"c{i}{j}") - sum((F.col(f"l{i}{p}") * F.col(f"l{j}{p}") for p in range(j)), F.lit(0.0))
@@ -119,7 +142,12 @@ def _distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def _cut(rows: DataFrame, share: float, name: str) -> DataFrame:
-    return rows.groupBy(*_GROUP).agg(F.percentile_approx("distance", share).alias(name), F.count("*").alias("n"))
+    """The distance that ``share`` of each group's rows keep within.
+
+    Its logarithm is averaged, so a single far row does not widen a small group.
+    """
+    cut = F.log(F.greatest(F.percentile_approx("distance", share), F.lit(1e-3)))
+    return _group_values(rows, {name: cut}).withColumn(name, F.exp(name))
 
 
 def base_failed() -> Column:
@@ -134,15 +162,15 @@ def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
     counts = text_counts(docs, text_col).withColumn("base_failed", base_failed())
     rows = saved(_vectors(saved(counts, "text-counts")), "text-vectors")
     usable = rows.where("NOT base_failed")
-    # Rows near the component-wise centre come first, then each step keeps
-    # the closest rows of the one before, which cannot widen the estimate.
-    estimates = _estimates(usable)
+    # All rows come first, then each step keeps the rows closest to the
+    # estimates of the one before.
+    estimates = saved(_estimates(usable, F.lit(True)), "text-centres")
     for _ in range(STEPS):
         near = _distance(usable, estimates)
-        core = _with_group(near, _cut(near, CORE_SHARE, "cut")).where("distance <= cut")
-        estimates = saved(_estimates(core.select(*usable.columns)), "text-centres")
+        core = _with_group(near, _cut(near, CORE_SHARE, "cut"))
+        estimates = saved(_estimates(core, F.col("distance") <= F.col("cut")), "text-centres")
     scale = _cut(_distance(usable, estimates), 0.5, "half")
     judged = _with_group(_distance(rows, estimates), scale)
     distance = F.col("distance") / F.greatest(F.lit(1.0), F.col("half") / NORMAL_MEDIAN)
-    far = F.coalesce((distance > MOST_DISTANCE) & (F.col("n") >= LEAST_GROUP), F.lit(False))
-    return judged.withColumns({"distance": distance, "kept": ~F.col("base_failed") & ~far}).drop(*_VECTOR, "half", "n")
+    far = F.coalesce(distance > MOST_DISTANCE, F.lit(False))
+    return judged.withColumns({"distance": distance, "kept": ~F.col("base_failed") & ~far}).drop(*_VECTOR, "half")

@@ -33,11 +33,18 @@ def test_outliers_of_a_group_are_rejected(spark, prose):
     df = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")
     out = judge(df)
     kept = {r.doc_id for r in out.where("kept").collect()}
-    assert kept == {*range(160), 952}
+    assert kept == {*range(160)}
     assert {r.doc_id for r in out.where("base_failed").collect()} == {950, 951}
     assert judge(df.limit(0)).collect() == []
 
 
+def test_small_groups_are_judged(spark, prose):
+    # Made-up junk: every word of each eighth text ends in symbols.
+    rows = [(i, f"l{i % 3}", f"s{i % 41}", " ".join(w + "$$$" * (i % 8 == 0) for w in prose(i, 80 + i))) for i in range(240)]
+    df = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")
+    assert {r.doc_id for r in judge(df).where("NOT kept").collect()} == {i for i in range(240) if i % 8 == 0}
+
+
 @pytest.mark.parametrize("scale", [1, 3])
 def test_plan_stays_in_the_jvm(spark, scale, capsys):
     df = spark.range(scale).select(F.col("id").alias("doc_id"), F.lit("a b c d").alias("text"))
