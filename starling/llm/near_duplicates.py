@@ -201,10 +201,12 @@ def _verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, rest: boo
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_shingles, component_id, text_key) for each row of ``docs``.
+    """(id, n_shingles, component_id, text_key, component) for each row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links, the row's own
-    included. ``text_key`` is Spark's xxhash64 of the text, to tell apart rows
+    included. Where ids repeat, unrelated components can have the same one;
+    ``component`` tells them apart and is NULL for a row without words, which
+    links with nothing. ``text_key`` is Spark's xxhash64 of the text, to tell apart rows
     that repeat an id.
     """
     spark = docs.sparkSession
@@ -284,10 +286,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = described.groupBy("node").agg(F.min("id").alias("smallest"))
     classes = classes.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = classes.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    named = classes.join(names, "component").select("node", "component_id")
+    named = classes.join(names, "component").select("node", "component_id", "component")
     return described.join(named, "node").select(
         F.col("id").alias(id_col),
         F.col("size").cast("long").alias("n_shingles"),
         F.when(F.col("size") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
         "text_key",
+        F.when(F.col("size") > 0, F.col("component")).alias("component"),
     )

@@ -27,7 +27,7 @@ def vocabulary(name: str) -> str:
 
 def duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shingle count and near-duplicate component."""
-    return near_duplicates.near_duplicates(read_given(spark, folder, "documents"))
+    return near_duplicates.near_duplicates(read_given(spark, folder, "documents")).drop("component")
 
 
 def longest_match_counts(spark: SparkSession, folder: str) -> DataFrame:
