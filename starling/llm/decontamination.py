@@ -1,7 +1,8 @@
 """Finds benchmark texts in a corpus, also reworded ones, by latent semantic retrieval.
 
 Terms are the words of the benchmark, weighted by how rare they are in the
-corpus. A randomised singular value decomposition over all passages of the
+corpus. Everyday words are left out, but every stretch of a benchmark text keeps
+the rarer half of its words, so a text stays findable however often it was copied. A randomised singular value decomposition over all passages of the
 corpus gives a latent space; overlapping passages whose direction there is
 close to a benchmark text are candidates. A candidate counts as a leak if the
 longest common subsequence with the text holds most of its words and if half of
@@ -31,7 +32,7 @@ DIMENSIONS = 192
 LEAST_COSINE = 0.33
 LEAST_SHARE = 0.6
 ANSWER_SHARE = 0.5
-# Words more frequent than this tell nothing about a passage.
+# Words more frequent than this are terms only where a text has too few others.
 COMMON = 1 / 1000
 MOST_BENCHMARK_BYTES = 64 << 20
 
@@ -40,13 +41,23 @@ def _slots(words: np.ndarray) -> np.ndarray:
     return (words & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
+def _stretches(words: np.ndarray) -> Iterator[np.ndarray]:
+    """Overlapping parts of a benchmark text, as long as a passage."""
+    size = BLOCK_WORDS * BLOCKS
+    for at in range(0, max(1, len(words) - size // 2), size // 2):
+        yield words[at : at + size]
+
+
 class _Terms:
     """Benchmark terms by hash slot, with weights from the corpus's counts."""
 
-    def __init__(self, counts: np.ndarray, words: np.ndarray):
+    def __init__(self, counts: np.ndarray, items: list[np.ndarray]):
         total = max(1, int(counts.sum()))
-        slots = np.unique(_slots(words))
-        slots = slots[counts[slots] <= max(COMMON * total, 20)]
+        slots = np.unique(_slots(np.concatenate([np.zeros(0, dtype=np.uint64), *items])))
+        rarer = [np.zeros(0, dtype=np.int64)]
+        for stretch in (np.unique(_slots(s)) for words in items for s in _stretches(words)):
+            rarer.append(stretch[np.argsort(counts[stretch], kind="stable")[: -(-len(stretch) // 2)]])
+        slots = np.union1d(slots[counts[slots] <= max(COMMON * total, 20)], np.concatenate(rarer))
         self.of_slot = np.full(SLOTS, -1, dtype=np.int32)
         self.of_slot[slots] = np.arange(len(slots))
         self.weights = np.log(total / (1.0 + counts[slots])).astype(np.float32)
@@ -128,9 +139,8 @@ class _Matcher:
         self.directions = basis * terms.weights[:, None]
         queries, self.owner = [], []
         for i, (_, words) in enumerate(items):
-            size = BLOCK_WORDS * BLOCKS
-            for at in range(0, max(1, len(words) - size // 2), size // 2):
-                term = terms.of_slot[_slots(words[at : at + size])]
+            for stretch in _stretches(words):
+                term = terms.of_slot[_slots(stretch)]
                 queries.append(self.directions[term[term >= 0]].sum(axis=0))
                 self.owner.append(i)
         queries = np.array(queries, dtype=np.float32).reshape(len(queries), basis.shape[1])
@@ -195,7 +205,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     own = [(i, w) for (i, _), w in zip(rows, np.split(words, np.cumsum(counts)[:-1]) if rows else []) if len(w)]
     texts, context = docs.select(F.col(text_col).alias("text")), docs.sparkSession.sparkContext
     corpus = slot_counts(texts, lambda batch: np.concatenate([np.zeros(0, dtype=np.uint64), *(w for w, _ in _groups(batch["text"]))]))
-    terms = context.broadcast(_Terms(corpus, words))
+    terms = context.broadcast(_Terms(corpus, [w for _, w in own]))
     model = context.broadcast((_latent_space(texts, terms, [w for _, w in own]), own))
     docs = docs.drop("leaks")
 

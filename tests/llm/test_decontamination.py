@@ -14,6 +14,18 @@ def test_common_subsequence_equals_dynamic_programme():
         assert common_subsequence(a, b) == best[-1][-1]
 
 
+def test_a_text_copied_to_a_third_of_all_documents(spark, prose):
+    items = [(i, prose(50 + i, 40, 3000)) for i in range(3)]
+    docs = []
+    for d in range(300):
+        words = prose(1000 + d, 150 if d % 3 == 0 else 390, 3000)
+        docs.append((d, " ".join(words[:70] + items[0][1] * (d % 3 == 0) + items[1][1] * (d == 100) + words[70:])))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string")
+    found = {(r.doc_id, x.item_id) for r in find_leaks(df, bench).collect() for x in r.leaks}
+    assert found == {(d, 0) for d in range(0, 300, 3)} | {(100, 1)}
+
+
 def test_exact_and_reworded_leaks(spark, prose):
     rng = random.Random(3)
     items = [(i, prose(77, 3000, 3000)[i * 50 : i * 50 + rng.randint(14, 50)]) for i in range(30)]
