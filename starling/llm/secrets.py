@@ -1,6 +1,7 @@
 """Secrets in texts: candidates by shape, false positives removed by a random forest.
 
-Every word with a digit or an assignment that is long enough is a candidate.
+Every word with a digit or an assignment that is long enough is a candidate, and
+so is whatever is assigned to a name that announces a secret.
 A random forest then decides by its length, its character transitions, how
 much of it dictionary words cover, whether it is a path or an address, and
 the words before it. The forest learns from labelled findings: a reviewed
@@ -28,6 +29,8 @@ from starling.llm.token_counts import model_pieces
 LEAST_LENGTH = 8
 MOST_LABELLED = 100_000
 NEIGHBOURS = 8
+# Characters before a value that tell what it is.
+BEFORE = 40
 MASK = "[secret removed]"
 
 # Names before "=" or ":" that announce a secret, and formats of issued keys.
@@ -36,6 +39,9 @@ _ISSUED = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|sk_live_[0-9A
 _ASSIGNED = re.compile(_NAMES + r"[\"']?\s*[=:]\s*[\"']?$", re.IGNORECASE)
 _HINT = re.compile(r"[0-9=]")
 _VALUE = re.compile(r"[^\s\"'`=,;()<>\[\]{}]+")
+_SIGN = re.compile(r"[=:]\s*")
+# A value in quotes ends with them, any other at a space or separator.
+_GIVEN = re.compile(r"\"(?P<double>[^\"\n]+)\"|'(?P<single>[^'\n]+)'|[\"']?(?P<bare>[^\s\"'`,;&=:][^\s\"'`,;&]*)")
 _KINDS = str.maketrans({**{c: "9" for c in "0123456789"}, **{chr(c): "a" for c in range(97, 123)}, **{chr(c): "A" for c in range(65, 91)}})
 
 
@@ -52,6 +58,34 @@ def _words(text: str) -> Iterator[tuple[int, str]]:
                 yield value.start(), core
 
 
+def _assigned(text: str) -> Iterator[tuple[int, str]]:
+    """Start and text of each value assigned to a name that announces a secret."""
+    end = 0
+    while sign := _SIGN.search(text, end):
+        end = sign.end()
+        if _ASSIGNED.search(text[max(0, end - BEFORE) : end]) and (given := _GIVEN.match(text, end)):
+            start, value = given.start(given.lastgroup), given[given.lastgroup]
+            if given.lastgroup == "bare":
+                value = value.rstrip(".:!?)]}>") or value
+            yield start, value
+            end = start + len(value)
+
+
+def _values(text: str) -> Iterator[tuple[int, str]]:
+    """All candidates of a text in order; none overlaps an assigned value."""
+    assigned = _assigned(text)
+    start, value = next(assigned, (len(text), ""))
+    for at, word in _words(text):
+        while start + len(value) <= at and value:
+            yield start, value
+            start, value = next(assigned, (len(text), ""))
+        if at + len(word) <= start:
+            yield at, word
+    while value:
+        yield start, value
+        start, value = next(assigned, (len(text), ""))
+
+
 def _features(value: str, before: str, dictionary: set[str]) -> list[float]:
     kinds = value.translate(_KINDS)
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
@@ -82,8 +116,8 @@ def candidates(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", te
         for batch in batches:
             rows = []
             for own, key, text in zip(batch["id"], batch["text_key"], batch["text"]):
-                for start, value in _words(text) if isinstance(text, str) else ():
-                    before = text[max(0, start - 40) : start]
+                for start, value in _values(text) if isinstance(text, str) else ():
+                    before = text[max(0, start - BEFORE) : start]
                     label = bool(_ISSUED.fullmatch(value) or _ASSIGNED.search(before))
                     rows.append((own, key, start, len(value), _features(value, before, known), float(label)))
             out = pd.DataFrame(rows, columns=["id", "text_key", "start", "length", "features", "label"])

@@ -1,12 +1,32 @@
 import os
 
-from starling.llm.secrets import MASK, find_secrets, mask_secrets
+from starling.llm.secrets import MASK, _values, find_secrets, mask_secrets
 
 # Made-up credentials and look-alikes for the test; none was ever issued.
 KEY = "AKIA" + "Q7W2E9R4T6Y1U8I3"
 SCHEMA = "score long, doc_id long, text string"
 
 
+def test_assigned_values_of_any_form(spark):
+    # Made-up passwords, each in a text of its own.
+    forms = {
+        "password: correcthorsebattery now": "correcthorsebattery",
+        '{"secret": "SommerRegenTag"}': "SommerRegenTag",
+        "password=hunter2, then": "hunter2",
+        "user:me pwd:abc": "abc",
+        "token = 'three plain words'": "three plain words",
+        "(api_key=p(ss)w0rdlongenough)": "p(ss)w0rdlongenough",
+    }
+    rows = [(i, f"see page{i}number1 {t}") for i, t in enumerate([*forms] * 20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_secrets(df, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).collect()
+    texts = dict(rows)
+    assert sorted((r.doc_id, texts[r.doc_id][r.start : r.start + r.length]) for r in found) == list(enumerate([*forms.values()] * 20))
+    text = " ".join(forms) + " id77777777 " + " ".join(forms)
+    spans = [(at, at + len(v)) for at, v in _values(text)]
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_secrets_are_found_and_masked(spark):
     rows = [(i, f"the house is here {KEY[:-1]}{i % 9} and there password=f3a9{i:04}bc7e1d22, so\nmail ab{i}.42@mail{i % 7}.example.com or 10.20.{i}.40 +1 (555) 555-{i:04}") for i in range(120)]
     rows += [(500, None), (501, ""), (None, f"x {KEY}"), (7, rows[7][1])]
