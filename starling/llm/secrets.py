@@ -131,15 +131,19 @@ def candidates(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", te
 def train(labelled: DataFrame, trees: int = 20, depth: int = 6, seed: int = 1) -> RandomForestClassificationModel | None:
     """A forest from labelled findings (features, label); None unless both labels occur.
 
-    Of more than about ``MOST_LABELLED`` findings, that many are drawn by hash.
+    Of each label up to about half of ``MOST_LABELLED`` findings are drawn by
+    hash, so rare ones are all learned from. Each drawn finding weighs as many as
+    it stands for, which keeps the forest's probabilities those of all findings.
     """
     sizes = dict(map(tuple, labelled.groupBy("label").count().collect()))
     if len(sizes) < 2:
         return None
-    share = min(1.0, MOST_LABELLED / sum(sizes.values()))
-    drawn = labelled.where(F.pmod(F.xxhash64("features"), F.lit(1_000_000)) < 1_000_000 * share)
-    forest = RandomForestClassifier(featuresCol="vector", numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird")
-    return forest.fit(drawn.select("label", array_to_vector("features").alias("vector")))
+    shares = {label: min(1.0, MOST_LABELLED / 2 / n) for label, n in sizes.items()}
+    share = F.when(F.col("label") == 1, shares[1.0]).otherwise(shares[0.0])
+    # Hashing all columns keeps equal findings of different texts apart.
+    drawn = labelled.where(F.pmod(F.xxhash64(*labelled.columns), F.lit(2**40)) < 2**40 * share).withColumn("weight", 1 / share)
+    forest = RandomForestClassifier(featuresCol="vector", weightCol="weight", numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird")
+    return forest.fit(drawn.select("label", "weight", array_to_vector("features").alias("vector")))
 
 
 def find_secrets(docs: DataFrame, vocabulary_path: str, labelled: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

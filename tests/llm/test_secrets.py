@@ -1,6 +1,10 @@
 import os
 
-from starling.llm.secrets import MASK, _values, find_secrets, mask_secrets
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
+
+from starling.llm import secrets as secrets_module
+from starling.llm.secrets import MASK, _values, find_secrets, mask_secrets, train
 
 # Made-up credentials and look-alikes for the test; none was ever issued.
 KEY = "AKIA" + "Q7W2E9R4T6Y1U8I3"
@@ -27,6 +31,19 @@ def test_assigned_values_of_any_form(spark):
     assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
 
 
+def test_rare_secrets_are_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(secrets_module, "MOST_LABELLED", 400)
+    # Ten findings are plainly secrets; a hundred look like the many that are none.
+    plain, alike = F.col("id") % 10_000 == 7, F.col("id") % 1000 == 8
+    features = F.array(plain.cast("double"), F.pmod(F.xxhash64("id"), F.lit(7)).cast("double"))
+    rows = spark.range(100_000).select("id", (plain | alike).cast("double").alias("label"), features.alias("features"))
+    model = train(rows)
+    asked = spark.createDataFrame([([k, 3.0],) for k in (0.0, 1.0)], "features array<double>")
+    scored = model.transform(asked.withColumn("vector", array_to_vector("features")))
+    none, secret = (r[0] for r in scored.select(vector_to_array("probability")[1]).collect())
+    assert none < 0.05 and secret > 0.5
+
+
 def test_secrets_are_found_and_masked(spark):
     rows = [(i, f"the house is here {KEY[:-1]}{i % 9} and there password=f3a9{i:04}bc7e1d22, so\nmail ab{i}.42@mail{i % 7}.example.com or 10.20.{i}.40 +1 (555) 555-{i:04}") for i in range(120)]
     rows += [(500, None), (501, ""), (None, f"x {KEY}"), (7, rows[7][1])]
