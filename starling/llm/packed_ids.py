@@ -141,11 +141,13 @@ class ByteLevelEncoder:
 
     Such a tokenizer never joins a word with the single space before it to
     what precedes, so a text can be cut there. Other white space is not cut at.
+    A special token's string in a text gets the token's id, as the library does
+    by default, unless ``plain`` makes it ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, plain: bool = False):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
         self.known: dict[str, bytes] = {}
         size = self.tokenizer.get_vocab_size()
         self.spaces = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])

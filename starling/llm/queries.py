@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import decontamination, language, maxent, near_duplicates, packed_ids, quality, secrets, sentencepieces, token_counts, warc
+from starling.llm import alignment, decontamination, language, maxent, near_duplicates, packed_ids, quality, secrets, sentencepieces, token_counts, warc
 from starling.session import scratch_root
 from starling.sources.tables import read_given
 
@@ -90,3 +90,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_given(spark, folder, "documents").select("doc_id", "text")
     found = decontamination.find_leaks(docs, read_given(spark, folder, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in each document."""
+    return alignment.alignment_report(read_given(spark, folder, "documents"), vocabulary(BYTE_PAIRS), vocabulary(PIECES))

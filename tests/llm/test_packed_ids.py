@@ -44,9 +44,15 @@ def test_words_encode_as_in_whole_texts(tokenizer_path):
     with open(tokenizer_path, encoding="utf-8") as f:
         encoder = ByteLevelEncoder(f.read())
     library = Tokenizer.from_file(tokenizer_path)
-    texts = [*ODD, "it's  'll x", "a \n b", "\x1c \x85 x  y", "x 　y", *made_up_texts(1500)]
+    marks = ["a<|endoftext|>b", "<|endoftext|>", "a <|endoftext|> b  <|endoftext|>\n", "<|endoftext|><|endoftext|> x<|endoftext"]
+    texts = [*ODD, *marks, "it's  'll x", "a \n b", "\x1c \x85 x  y", "x 　y", *made_up_texts(1500)]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+    library.encode_special_tokens = True
+    with open(tokenizer_path, encoding="utf-8") as f:
+        plain = ByteLevelEncoder(f.read(), plain=True)
+    for text, ids in zip(marks, plain.encode(marks)):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_rows_in_id_order(spark, tokenizer_path, tmp_path):
