@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.components import components
-from starling.llm.tables import SLOTS, saved, slot_counts
+from starling.llm.tables import SLOTS, saved, slot_counts, small
 from starling.llm.words import as_bytes, hash_words, mix, shingle_sets, weighted_shingle_sets
 
 PERCENT = 75
@@ -92,7 +92,7 @@ def _describe(docs: DataFrame, order) -> DataFrame:
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for found, expected in order.value.sets(as_bytes(batch["text"])):
                 node, prefix, matches = _node(found), None, 0
@@ -119,9 +119,7 @@ def _shared_postings(described: DataFrame, order, buckets: int) -> DataFrame:
     """
 
     def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
+        for batch in small(batches, 2000):
             tokens = [np.frombuffer(p, dtype=np.uint64) for p in batch["prefix"]]
             lengths = np.array([len(t) for t in tokens])
             flat = np.concatenate(tokens)
@@ -175,13 +173,13 @@ def _verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, rest: boo
 
     def sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marked = np.unpackbits(flags.value).astype(bool)
-        for batch in batches:
+        for batch in small(batches):
             batch = batch[marked[(batch["key"].to_numpy().view(np.uint64) & np.uint64(SLOTS - 1)).astype(np.int64)]]
             found = list(shingle_sets(as_bytes(batch["text"])))
             yield pd.DataFrame({"node": [_node(x) for x in found], "found": [x.tobytes() for x in found]})
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small(batches, 1000):
             rows = []
             for a, b, x, y in zip(batch["a"], batch["b"], batch["found_a"], batch["found_b"]):
                 x, y = np.frombuffer(x, dtype=np.int64), np.frombuffer(y, dtype=np.int64)

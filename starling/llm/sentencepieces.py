@@ -95,10 +95,15 @@ class PieceEncoder:
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)
 
+    def forget(self) -> None:
+        """Lets go of the words met so far."""
+        self.chunks.clear()
+        self.words.clear()
+
 
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> PieceEncoder:
-    """Kept by a worker from task to task, with the words it knows."""
+    """Kept by a worker from task to task, without the words it met."""
     return PieceEncoder(model)
 
 
@@ -125,6 +130,7 @@ def encode_and_decode(docs: DataFrame, model_path: str, text_col: str = "text")
                 part["ids"] = pd.Series([np.array(i, dtype=np.int32) for i in ids], index=part.index, dtype=object)
                 part["decoded"] = pd.Series([encoder.decode(i) if i else "" for i in ids], index=part.index, dtype=object)
                 yield part
+        encoder.forget()
 
     source = docs.select(*kept, F.col(text_col).alias("text of this row"))
     schema = docs.select(*kept, F.array(F.lit(0)).alias("ids"), F.lit("").alias("decoded")).schema

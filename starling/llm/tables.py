@@ -25,6 +25,13 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(batches: Iterable[pd.DataFrame], rows: int = 200) -> Iterator[pd.DataFrame]:
+    """The batches in parts of at most ``rows``, to bound what is worked out for them at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
 def task_sums(df: DataFrame, work: Callable[[Iterable[pd.DataFrame]], np.ndarray], length: int, kind: str = "<f4") -> np.ndarray:
     """The sum over all tasks of the flat array that ``work`` makes of a task's batches.
 
@@ -61,7 +68,7 @@ def slot_counts(df: DataFrame, keys: Callable[[pd.DataFrame], np.ndarray], slots
 
     def count(batches: Iterable[pd.DataFrame]) -> np.ndarray:
         counts = np.zeros(slots, dtype=np.int64)
-        for batch in batches:
+        for batch in small(batches):
             found = keys(batch) & np.uint64(slots - 1)
             counts += np.bincount(found.astype(np.int64), minlength=slots)
         return np.minimum(counts, 2**32 - 1)
