@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.functions import category_of, month_prefix, revenue_per_unit, sale_date
+from starling.operators.lookup import lookup_join
 
 
 def enrich(bronze: DataFrame) -> DataFrame:
@@ -45,3 +46,32 @@ def validate(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("reject_reason", reason).select(
         *bronze.columns, F.col("reject_reason").isNull().alias("is_valid"), "reject_reason"
     )
+
+
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def respellings(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, spelling, usual) for each id that is usually spelled differently.
+
+    Spellings of one id differ only in A-Z against a-z and in spaces around it.
+    The usual one is found on most rows; on a tie it is the first in code-point
+    order. All columns are counted in one pass, and counts combine before the
+    shuffle, so a frequent id is no heavy group. ``rows`` are read once.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("spelling")) for c in columns])
+    counts = rows.select(F.inline(entries)).where("spelling IS NOT NULL").groupBy("column", "spelling").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("id", F.translate(F.trim("spelling"), _UPPER, _LOWER)).checkpoint()
+    first = counts.groupBy("column", "id").agg(F.min(F.struct(-F.col("n"), "spelling")).alias("first"))
+    usual = first.select("column", "id", F.col("first.spelling").alias("usual"))
+    return counts.join(usual, ["column", "id"]).select("column", "spelling", "usual").where("spelling <> usual")
+
+
+def unify_spellings(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with every id in its usual spelling; NULL stays NULL."""
+    found = respellings(rows, columns).checkpoint()
+    out = rows
+    for c in columns:
+        own = found.where(F.col("column") == c).select(F.col("spelling").alias("_spelling"), F.col("usual").alias("_usual"))
+        out = lookup_join(out, own, F.col(c) == F.col("_spelling")).withColumn(c, F.coalesce("_usual", c)).drop("_spelling", "_usual")
+    return out

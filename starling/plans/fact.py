@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,14 +96,17 @@ def touched_blocks(rows: DataFrame, dim_date: DataFrame) -> list[int]:
     return sorted(int(r[0]) for r in blocks.collect())
 
 
-def merge_fact_blocks(target: DataFrame, rows: DataFrame, dims: dict[str, DataFrame], blocks: list[int]) -> DataFrame:
+def merge_fact_blocks(
+    target: DataFrame, rows: DataFrame, dims: dict[str, DataFrame], blocks: list[int], prepare: Callable[[DataFrame], DataFrame] = lambda fact: fact
+) -> DataFrame:
     """The new contents of ``blocks`` after upserting ``rows``.
 
     ``target`` is the stored fact with its block column; only the touched
-    blocks are read (the filter prunes whole partitions) and merged.
+    blocks are read (the filter prunes whole partitions), changed by ``prepare``
+    and merged.
     """
     current = target.where(F.col(BLOCK).isin(blocks))
-    return with_block(merge_fact(current, rows, dims))
+    return with_block(merge_fact(prepare(current), rows, dims))
 
 
 def repair_fact(fact: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.carsales import RAW_COLUMNS, SOURCE_NAME
-from starling.operators.enrich import enrich, validate, with_sale_month
+from starling.operators.enrich import enrich, unify_spellings, validate, with_sale_month
 from starling.operators.extract import above_mark, arrived_after, date_range
 from starling.plans.star import Star
 from starling.sources.tables import read_feed, read_feed_declared, table_path, write_parquet
@@ -69,6 +69,12 @@ def silver_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     return star.publish_silver(read_feed(spark, folder))
 
 
+def silver_with_one_spelling(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver in which ids that differ only in case or outer spaces are one id."""
+    star = Star.fresh(spark, "silver-ids")
+    return star.publish_silver(unify_spellings(read_feed(spark, folder), ["Branch_ID", "Dealer_ID", "Model_ID"]))
+
+
 def validate_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows to silver, invalid rows with their reason to quarantine.
 

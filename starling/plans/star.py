@@ -12,12 +12,13 @@ adds no member twice and changes no key.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.carsales import DIMENSIONS, FACT_COLUMNS, GIVEN_GOLD, GOLD_TABLES, SALES, SOURCE_NAME, WATERMARKS
-from starling.operators.enrich import enrich
+from starling.operators.enrich import enrich, validate
 from starling.operators.extract import above_mark, arrived_after
 from starling.plans.dimensions import empty_dimension, members_by_dimension, merge_members, replay_members
 from starling.plans.fact import BLOCK, empty_fact, merge_fact, merge_fact_blocks, reduce_grain, resolve_keys, touched_blocks, with_block
@@ -27,6 +28,7 @@ from starling.sources.tables import table_path, write_parquet
 from starling.sources.warehouse import Warehouse
 
 LOAD_RUNS = "load_runs"
+LOAD_STARTS = "a load starts"
 # Rows and revenue per fact block, kept next to the fact and updated with it.
 FACT_STATS = "fact_block_stats"
 
@@ -57,6 +59,11 @@ class Star:
         schema = f"gold_{root.rsplit('-', 1)[-1]}"
         return cls(Warehouse(spark, root, schema))
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> "Star":
+        """The star kept at ``root``: as its last run left it, or new where there is none."""
+        return cls(Warehouse.open(spark, root))
+
     # -- state ---------------------------------------------------------
     def attach_given(self, folder: str, tables: list[str] | None = None) -> "Star":
         """Register delivered gold tables and load history as the current state.
@@ -101,6 +108,18 @@ class Star:
         self.wh.publish(LOAD_RUNS, self.history().select(*HISTORY_SCHEMA.fieldNames()).unionByName(run))
         return run
 
+    def before_last_load(self) -> int:
+        """The state of all tables that the latest load started from."""
+        record = self.wh.record
+        return next(n for n in reversed(record.numbers()) if record.read(n).note == LOAD_STARTS)
+
+    def undo(self, number: int) -> None:
+        """Brings back every table and the mark as they were in state ``number``.
+
+        Running it again, also after a stop midway, leads to the same tables.
+        """
+        self.wh.restore(number)
+
     # -- layers --------------------------------------------------------
     def land_bronze(self, rows: DataFrame, label: str = "increment") -> DataFrame:
         """Write an extract as a new bronze folder and read it back."""
@@ -120,18 +139,21 @@ class Star:
             self.wh.publish(dim.name, merge_members(self.dimension(dim.name), members[dim.name], dim))
         return self.dimensions()
 
-    def merge_fact(self, rows: DataFrame) -> DataFrame:
+    def merge_fact(self, rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda fact: fact) -> DataFrame:
         """Upsert ``rows`` into the fact through the published dimensions.
 
         A fact stored in blocks has only the blocks the batch touches read,
         merged and repointed; any other fact (a delivered one, say) is
-        merged whole and stored in blocks from then on.
+        merged whole and stored in blocks from then on. ``prepare`` may change
+        or remove stored rows of the touched days first.
         """
         dims = self.dimensions()
         if BLOCK not in self.wh.partition_columns(SALES.name):
-            return self.publish_fact(merge_fact(self.fact(), rows, dims))
+            return self.publish_fact(merge_fact(prepare(self.fact()), rows, dims))
         blocks = touched_blocks(rows, dims["dim_date"])
-        merged = merge_fact_blocks(self.wh.table(SALES.name), rows, dims, blocks)
+        if not blocks:
+            return self.fact()
+        merged = merge_fact_blocks(self.wh.table(SALES.name), rows, dims, blocks, prepare)
         fact = self.wh.publish_partitions(SALES.name, merged, BLOCK, blocks)
         # Stats of the rewritten blocks come from a read of those blocks only.
         fresh = block_stats(fact.where(F.col(BLOCK).isin(blocks)))
@@ -142,7 +164,7 @@ class Star:
             self.wh.publish(FACT_STATS, block_stats(fact))
         return self.fact()
 
-    def refresh(self, feed: DataFrame, stop_after: str | None = None, by_arrival: bool = False, read_at: int | None = None) -> DataFrame:
+    def refresh(self, feed: DataFrame, stop_after: str | None = None, by_arrival: bool = False, read_at: int | None = None, only_valid: bool = False) -> DataFrame:
         """Load the increment above the mark into all five tables, then move the mark.
 
         With ``by_arrival`` the increment is instead every row that reached
@@ -154,10 +176,18 @@ class Star:
         ``stop_after='dimensions'`` ends the run once the dimensions are
         published, as an interrupted run would; running ``refresh`` again
         completes it.
+        With ``only_valid`` the rows that fail a rule go to ``quarantine`` under
+        the star's root, with their reason, and the rest is loaded.
         """
         read_at = now() if read_at is None else read_at
+        self.wh.snapshot(LOAD_STARTS)
         mark = self.mark()
         increment = arrived_after(feed, self.last_success()) if by_arrival else above_mark(feed, mark)
+        if only_valid:
+            checked = self.land_bronze(validate(increment), "checked")
+            invalid = checked.where("NOT is_valid").drop("is_valid")
+            write_parquet(invalid, f"{self.wh.root}/quarantine/load-{uuid.uuid4().hex[:12]}")
+            increment = checked.where("is_valid").drop("is_valid", "reject_reason")
         bronze = self.land_bronze(increment)
         silver = self.publish_silver(bronze)
         self.merge_dimensions(silver)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starling.plans import audits, ingest, loads, reports
+from starling.plans import audits, ingest, loads, repairs, reports
 from starling.streaming import jobs as streams
 
 JOBS = {
@@ -24,12 +24,16 @@ JOBS = {
     "replay_daily_dim_loads": loads.replay_daily_branch,
     "rebuild_star_from_history": loads.rebuild_from_history,
     "gold_catalog_setup": loads.gold_catalog,
+    "star_key_repair": repairs.star_key_repair,
+    "lost_model_backfill": repairs.lost_model_backfill,
+    "undo_and_reload_increment": repairs.undo_and_reload,
     "land_raw_to_staging": ingest.land_to_staging,
     "extract_increment_by_mark": ingest.extract_by_mark,
     "extract_by_arrival_time": ingest.extract_by_arrival,
     "backfill_extract_range": ingest.extract_range,
     "advance_mark": ingest.advance_mark,
     "silver_enrich": ingest.silver_from_feed,
+    "silver_unify_ids": ingest.silver_with_one_spelling,
     "silver_validate_quarantine": ingest.validate_to_silver,
     "silver_partitioned_by_month": ingest.silver_by_month,
     "member_change_classes": audits.member_change_classes,

@@ -61,12 +61,16 @@ def _check_columns(reader: DataFrameReader, path: str) -> None:
         raise SchemaMismatch(f"{path}: missing or of another type: {', '.join(wrong)}")
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+def write_parquet(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists", one_file: bool = False
+) -> None:
     """Writes ``df``; a partition's rows are gathered first, so that it gets few files.
 
-    Oversized partitions are split again by adaptive execution.
+    Oversized partitions are split again by adaptive execution, unless each must be ``one_file``.
     """
-    if partition_by:
+    if partition_by and one_file:
+        df = df.repartition(*partition_by)
+    elif partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format("parquet")
     if partition_by:

@@ -1,32 +1,30 @@
-"""Daily revenue that closes each sale day a fixed time after it ends.
+"""Daily revenue that reports each sale day once, a fixed time after it ends.
 
 A sale day D closes at D + 3 days, 00:00 UTC: 48 hours after the day is
 over. A row counts for its day only if it landed before the close, which is
-a plain filter and so exact whatever order rows arrive in. The running
-totals live in streaming state keyed by sale day; the watermark follows
-arrival time (``landed_at``), and when it passes a day's close the day is
-emitted once and its state is dropped. The state is two numbers per open
-day, however many rows the day holds.
+a plain filter and so exact whatever order rows arrive in. Each micro-batch is
+summed up by day and added to a table with one row per sale day. When a run has
+taken in its rows, the days that closed by a given time are marked as reported.
+
+The table also names the last batch it holds. A batch that is handed over again
+after a failure is recognised by that, so a stream may be stopped anywhere and
+continued in later runs: nothing is lost and nothing counts twice.
 """
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from starling.functions import sale_date
+from starling.sources.warehouse import Warehouse
 
 # How long after the end of its sale day a day stays open, in days past D.
 CLOSE_AFTER_DAYS = 3
 
-_EPOCH = datetime.date(1970, 1, 1)
-_DAY_MS = 86_400_000
-
 
 def day_close(day: str | Column) -> Column:
     """The instant a sale day closes: day + 3 at 00:00 UTC, whatever the session time zone."""
@@ -53,45 +51,67 @@ def quarantined(rows: DataFrame) -> DataFrame:
     return checked.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*rows.columns, "reason")
 
 
-OUTPUT_SCHEMA = "sale_date date, revenue long, sale_rows long"
-STATE_SCHEMA = "revenue long, sale_rows long"
+QUARANTINE, BATCH = "quarantine", "batch"
+DAYS = "sale_days"
+DAYS_SCHEMA = T.StructType(
+    [
+        T.StructField("sale_date", T.DateType()),
+        T.StructField("revenue", T.LongType()),
+        T.StructField("sale_rows", T.LongType()),
+        T.StructField("reported_by", T.IntegerType()),
+        T.StructField("last_batch", T.LongType()),
+    ]
+)
+
+
+def _keep_batch(wh: Warehouse, rows: DataFrame, batch_id: int) -> None:
+    """Adds a batch's rows to the quarantine table; a repeated batch replaces its own."""
+    if rows.isEmpty():
+        return
+    rows = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    if wh.exists(QUARANTINE):
+        wh.publish_partitions(QUARANTINE, rows, BATCH, [batch_id])
+    else:
+        wh.publish(QUARANTINE, rows, [BATCH])
 
 
-def daily_totals(stream: DataFrame) -> DataFrame:
-    """Per sale day, revenue and counted rows, emitted once when the day closes.
+def _days(wh: Warehouse) -> DataFrame:
+    return wh.read_or_empty(DAYS, DAYS_SCHEMA)
 
-    The state function is defined here, as a closure, so that its code
-    travels with the task and the workers need only pandas, not this
-    package.
+
+def day_sums_handler(wh: Warehouse) -> Callable[[DataFrame, int], None]:
+    """Per micro-batch: adds its counted rows to the open days, the others to quarantine.
+
+    Rows of a day that was already reported go to quarantine too, with reason
+    'reported'. The sums combine before the shuffle, so a busy day is no heavy
+    group, and the table has one row per sale day, however many rows arrive.
     """
-    epoch, day_ms, close_after = _EPOCH, _DAY_MS, CLOSE_AFTER_DAYS
-
-    def close_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (day,) = key
-        if state.hasTimedOut:
-            revenue, rows = state.get
-            state.remove()
-            yield pd.DataFrame({"sale_date": [day], "revenue": [revenue], "sale_rows": [rows]})
-            return
-        close_ms = ((day - epoch).days + close_after) * day_ms
-        closed = close_ms <= state.getCurrentWatermarkMs()
-        if closed and not state.exists:
-            # The day was already emitted: rows reaching it now are too late.
-            for _ in batches:
-                pass
-            return
-        revenue, rows = state.get if state.exists else (0, 0)
-        for pdf in batches:
-            revenue += int(pdf["Revenue"].fillna(0).astype("int64").sum())
-            rows += len(pdf)
-        if closed:
-            state.remove()
-            yield pd.DataFrame({"sale_date": [day], "revenue": [revenue], "sale_rows": [rows]})
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days = _days(wh)
+        done = days.agg(F.max("last_batch")).first()[0]
+        if done is not None and done >= batch_id:
             return
-        state.update((revenue, rows))
-        state.setTimeoutTimestamp(close_ms)
+        closed = F.broadcast(days.where("reported_by IS NOT NULL").select("sale_date"))
+        rows = counted(batch)
+        late = rows.join(closed, "sale_date", "left_semi").select(*batch.columns, F.lit("reported").alias("reason"))
+        _keep_batch(wh, quarantined(batch).unionByName(late), batch_id)
+        new = rows.join(closed, "sale_date", "left_anti").groupBy("sale_date").agg(
+            F.coalesce(F.sum("Revenue"), F.lit(0)).alias("revenue"), F.count(F.lit(1)).alias("sale_rows")
+        )
+        both = days.drop("last_batch").unionByName(new, allowMissingColumns=True).groupBy("sale_date").agg(
+            F.sum("revenue").alias("revenue"), F.sum("sale_rows").alias("sale_rows"), F.max("reported_by").alias("reported_by")
+        )
+        wh.publish(DAYS, both.withColumn("last_batch", F.lit(batch_id).cast("long")).coalesce(1))
 
-    rows = counted(stream.withWatermark("landed_at", "0 seconds")).select("sale_date", "Revenue", "landed_at")
-    return rows.groupBy("sale_date").applyInPandasWithState(
-        close_day, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    return handle
+
+
+def report_days(wh: Warehouse, until: Column, run: int) -> DataFrame:
+    """Reports the open days that close at or before ``until``, under the number ``run``.
+
+    Returns all days reported so far. Running it again reports nothing twice.
+    """
+    due = F.col("reported_by").isNull() & (day_close("sale_date") <= until)
+    days = _days(wh).withColumn("reported_by", F.when(due, F.lit(run)).otherwise(F.col("reported_by")))
+    return wh.publish(DAYS, days.coalesce(1)).where("reported_by IS NOT NULL")

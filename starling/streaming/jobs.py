@@ -25,7 +25,8 @@ from starling.operators.merge import upsert_grain, upsert_members
 from starling.plans.star import Star
 from starling.sources.marks import last_success
 from starling.sources.tables import read_given, table_path
-from starling.streaming.daily import daily_totals, quarantined
+from starling.sources.warehouse import Warehouse
+from starling.streaming.daily import day_sums_handler, quarantined, report_days
 from starling.streaming.feed import feed_stream, for_each_batch, to_parquet
 
 # The eight columns that make two deliveries the same sale record.
@@ -80,15 +81,27 @@ def late_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine")
 
 
-# -- keyed state kept by Spark --------------------------------------------
+# -- tables merged per micro-batch ----------------------------------------
+def close_days(wh: Warehouse, feed: DataFrame, until: Column, run: int) -> DataFrame:
+    """One run of the daily stream: takes in what ``feed`` has new, then reports the days closed ``until`` then.
+
+    Runs share the warehouse, which also holds the stream's checkpoint. Returns
+    all days reported so far.
+    """
+    for_each_batch(feed, day_sums_handler(wh), f"{wh.root}/_checkpoint")
+    return report_days(wh, until, run).select("sale_date", F.col("reported_by").alias("run"), "revenue", "sale_rows")
+
+
 def daily_revenue_late_cutoff(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue per sale day, each day written once after it closes."""
-    root = _star(spark, "stream-daily").wh.root
-    to_parquet(daily_totals(_feed(spark, folder)), f"{root}/daily", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/daily")
+    """Revenue per sale day, each day reported once after it closes.
+
+    The run covers the feed up to its latest arrival.
+    """
+    wh = _star(spark, "stream-daily").wh
+    latest = read_given(spark, folder, SOURCE_NAME).agg(F.unix_micros(F.max("landed_at"))).first()[0]
+    return close_days(wh, _feed(spark, folder), F.timestamp_micros(F.lit(latest)), 1).drop("run")
 
 
-# -- tables merged per micro-batch ----------------------------------------
 def _republish(star: Star, table: str, build: Callable[[DataFrame, DataFrame], DataFrame], schema: T.StructType):
     """A batch handler that republishes ``table`` as ``build(current, batch)``."""
 

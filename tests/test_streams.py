@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from starling.carsales import BRANCH, RAW_COLUMNS
 from starling.plans.star import Star
-from starling.streaming.daily import daily_totals, quarantined
 from starling.streaming.feed import feed_stream, for_each_batch, to_parquet
 from starling.streaming import jobs
 from starling.streaming.jobs import branch_upsert_handler, first_arrivals, silver_stream
@@ -57,6 +56,10 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     assert spark.read.parquet(out).count() == 4
 
 
+def _until(*parts):
+    return F.timestamp_seconds(F.lit(int(_at(*parts).timestamp())))
+
+
 def test_days_close_two_days_after_they_end(spark, tmp_path):
     feed = tmp_path / "feed"
     rows = [
@@ -65,24 +68,51 @@ def test_days_close_two_days_after_they_end(spark, tmp_path):
         _row("BR1", 99, "DT20230101", _at(2023, 1, 4)),  # exactly at the close: late
         _row("BR1", 5, "DT20230231", _at(2023, 1, 2)),  # no such day
         _row("BR1", 5, None, _at(2023, 1, 2)),
-        _row("BR1", 7, "DT20230105", _at(2023, 1, 20)),  # late, but moves the arrival clock on
+        _row("BR1", 7, "DT20230105", _at(2023, 1, 20)),  # late
         _row("BR1", 8, "DT20230119", _at(2023, 1, 20)),  # its day is still open at the end
     ]
     _write(feed, "f1.parquet", rows[:3])
     _write(feed, "f2.parquet", rows[3:])
-    out, ckpt = str(tmp_path / "daily"), str(tmp_path / "ckpt")
-    to_parquet(daily_totals(feed_stream(spark, str(feed), files_per_trigger=1)), out, ckpt)
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    assert got == [(dt.date(2023, 1, 1), 10, 2)]
-    # Closed days leave the state; only the day still open is kept.
-    state = spark.read.format("statestore").load(ckpt)
-    assert [r.key.sale_date for r in state.collect()] == [dt.date(2023, 1, 19)]
-    q_out, q_ckpt = str(tmp_path / "quarantine"), str(tmp_path / "qckpt")
-    to_parquet(quarantined(feed_stream(spark, str(feed))), q_out, q_ckpt)
-    reasons = sorted((r.Date_ID or "", r.reason) for r in spark.read.parquet(q_out).collect())
+    wh = Star.fresh(spark, "test-daily").wh
+    got = jobs.close_days(wh, feed_stream(spark, str(feed), files_per_trigger=1), _until(2023, 1, 20), 1)
+    assert [tuple(r) for r in got.collect()] == [(dt.date(2023, 1, 1), 1, 10, 2)]
+    reasons = sorted((r.Date_ID or "", r.reason) for r in wh.table("quarantine").collect())
     assert reasons == [("", "bad_date"), ("DT20230101", "late"), ("DT20230105", "late"), ("DT20230231", "bad_date")]
 
 
+@pytest.mark.parametrize("newest_first", [True, False])
+@pytest.mark.parametrize("runs", [1, 3])
+def test_days_do_not_depend_on_file_order_or_runs(spark, tmp_path, newest_first, runs):
+    files = [[_row("B", 4, "DT20230101", _at(2023, 1, 2)), _row("B", 6, "DT20230101", _at(2023, 1, 3))], [_row("B", 1, "DT20230110", _at(2023, 1, 10))], [_row("B", 2, "DT20230110", _at(2023, 1, 11))]]
+    feed, root = tmp_path / "feed", str(tmp_path / "kept")
+    for i, rows in enumerate(files):
+        _write(feed, f"f{i}.parquet", rows)
+        os.utime(feed / f"f{i}.parquet", (1e9 - i, 1e9 - i) if newest_first else (1e9, 1e9))
+        if runs == 3 or i == 2:
+            wh = Star.at(spark, root).wh  # each run knows the folder only
+            got = jobs.close_days(wh, feed_stream(spark, str(feed), files_per_trigger=1), _until(2023, 1, 4 + 5 * i), i)
+    first = 0 if runs == 3 else 2
+    assert sorted(map(tuple, got.collect())) == [(dt.date(2023, 1, 1), first, 10, 2), (dt.date(2023, 1, 10), 2, 3, 2)]
+
+
+def test_a_repeated_batch_counts_once_and_reported_days_stay(spark):
+    from starling.streaming.daily import day_sums_handler, report_days
+
+    def batch(*revenues):
+        rows = [_row("B", r, "DT20230101", _at(2023, 1, 2)) for r in revenues]
+        return spark.createDataFrame(rows, jobs.RAW_SCHEMA)
+
+    wh = Star.fresh(spark, "test-repeat").wh
+    handle = day_sums_handler(wh)
+    for number in (0, 0, 1, 1):
+        handle(batch(5, None), number)
+    for _ in range(2):
+        assert [(r.revenue, r.sale_rows) for r in report_days(wh, _until(2023, 1, 4), 7).collect()] == [(10, 4)]
+    handle(batch(3), 2)  # its day was reported before
+    assert [(r.revenue, r.reported_by) for r in report_days(wh, _until(2024, 1, 1), 8).collect()] == [(10, 7)]
+    assert [(r.Revenue, r.reason, r.batch) for r in wh.table("quarantine").collect()] == [(3, "reported", 2)]
+
+
 def test_branch_upsert_takes_latest_landed_name_across_batches(spark, tmp_path):
     feed = tmp_path / "feed"
     # The later-landed row sits in the first file, so it is merged first.
@@ -155,22 +185,6 @@ def test_branch_upsert_stream_on_delivered_tables(spark, sf01):
     assert len(set(keys)) == len(keys) and all(k > top for k in keys)
 
 
-def test_day_close_runs_on_the_rocksdb_state_store(spark, tmp_path):
-    from starling.session import cluster_conf
-
-    key = "spark.sql.streaming.stateStore.providerClass"
-    spark.conf.set(key, cluster_conf(8)[key])
-    try:
-        feed = tmp_path / "feed"
-        _write(feed, "f1.parquet", [_row("B", 4, "DT20230101", _at(2023, 1, 2)), _row("B", 6, "DT20230101", _at(2023, 1, 3))])
-        _write(feed, "f2.parquet", [_row("B", 1, "DT20230110", _at(2023, 1, 10))])
-        out = str(tmp_path / "daily")
-        to_parquet(daily_totals(feed_stream(spark, str(feed), files_per_trigger=1)), out, str(tmp_path / "ckpt"))
-        assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [(dt.date(2023, 1, 1), 10, 2)]
-    finally:
-        spark.conf.unset(key)
-
-
 @pytest.mark.parametrize("job", [jobs.daily_revenue_late_cutoff, jobs.fact_upsert, jobs.raw_to_silver])
 def test_result_does_not_depend_on_how_the_feed_is_split(spark, sf001, tmp_path, job):
     for name in os.listdir(sf001):
