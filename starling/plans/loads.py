@@ -88,10 +88,14 @@ def dim_date_initial(spark: SparkSession, folder: str) -> DataFrame:
     return _initial_one(spark, folder, DATE)
 
 
-def star_initial(spark: SparkSession, folder: str) -> DataFrame:
-    """All five gold tables built from empty up to the mark; the mark recorded."""
-    star = Star.fresh(spark, "initial").attach_given(folder, [])
-    mark = star.mark()
+def star_initial(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """All five gold tables built from empty up to the mark; the mark recorded.
+
+    With a ``location`` the star is kept there, later sessions find it, and a
+    second initial load of it is refused.
+    """
+    star = Star.at(spark, location) if location else Star.fresh(spark, "initial")
+    mark = star.attach_given(folder, []).mark()
     return star.initial_load(up_to_mark(read_feed(spark, folder), mark), mark)
 
 
