@@ -158,7 +158,12 @@ def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` (with lang and source) without its text, plus counts and verdict.
 
     ``distance`` is the squared Mahalanobis distance from the text's group.
+    Repeated rows are judged each. A column of ``docs`` named as a result is
+    replaced by it.
     """
+    # Other columns travel as one, so their names can't clash with those used on the way.
+    given = [c for c in docs.columns if c not in (text_col, *_GROUP)]
+    docs = docs.select(text_col, *_GROUP, F.struct(F.lit(0).alias("none of these"), *given).alias("given columns"))
     counts = text_counts(docs, text_col).withColumn("base_failed", base_failed())
     rows = saved(_vectors(saved(counts, "text-counts")), "text-vectors")
     usable = rows.where("NOT base_failed")
@@ -173,4 +178,6 @@ def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
     judged = _with_group(_distance(rows, estimates), scale)
     distance = F.col("distance") / F.greatest(F.lit(1.0), F.col("half") / NORMAL_MEDIAN)
     far = F.coalesce(distance > MOST_DISTANCE, F.lit(False))
-    return judged.withColumns({"distance": distance, "kept": ~F.col("base_failed") & ~far}).drop(*_VECTOR, "half")
+    judged = judged.withColumns({"distance": distance, "kept": ~F.col("base_failed") & ~far}).drop(*_VECTOR, "half")
+    results = [c for c in judged.columns if c != "given columns"]
+    return judged.select(*[F.col("given columns")[c].alias(c) for c in given if c not in results], *results)

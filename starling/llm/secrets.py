@@ -160,11 +160,13 @@ def find_secrets(docs: DataFrame, vocabulary_path: str, labelled: DataFrame | No
 
 def mask_secrets(docs: DataFrame, secrets: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with each found secret replaced by ``MASK``; no row is lost."""
-    spans = secrets.groupBy("text_key").agg(F.reverse(F.sort_array(F.collect_set(F.struct("start", "length")))).alias("_spans"))
+    # Names that no column of ``docs`` is likely to have.
+    key, found, own = "text of these secrets", "secrets of this text", "key of this text"
+    spans = secrets.groupBy(F.col("text_key").alias(key)).agg(F.reverse(F.sort_array(F.collect_set(F.struct("start", "length")))).alias(found))
 
     def cut(text, span):
         return F.concat(F.substring(text, F.lit(1), span.start), F.lit(MASK), F.substring(text, span.start + span.length + 1, F.length(text)))
 
-    masked = F.aggregate(F.coalesce("_spans", F.array()), F.col(text_col), cut)
-    joined = docs.withColumn("_key", F.xxhash64(text_col)).join(spans, F.col("_key") == F.col("text_key"), "left")
+    masked = F.aggregate(F.coalesce(found, F.array()), F.col(text_col), cut)
+    joined = docs.withColumn(own, F.xxhash64(text_col)).join(spans, F.col(own) == F.col(key), "left")
     return joined.withColumn(text_col, masked).select(*docs.columns)

@@ -31,7 +31,9 @@ def test_outliers_of_a_group_are_rejected(spark, prose):
     rows += [(900 + i, "en", "s", " ".join(w + "#%" for w in prose(i, 200))) for i in range(5)]
     rows += [(950, "en", "s", "a b c " * 60), (951, "en", "s", None), (952, "xx", "s", " ".join(w + "#%" for w in prose(1, 200)))]
     df = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")
+    df = df.withColumns({c: F.lit("x") for c in ("n_words", "cut", "m0")})
     out = judge(df)
+    assert (out.columns[:3], out.columns.count("n_words")) == (["doc_id", "cut", "m0"], 1)
     kept = {r.doc_id for r in out.where("kept").collect()}
     assert kept == {*range(160)}
     assert {r.doc_id for r in out.where("base_failed").collect()} == {950, 951}

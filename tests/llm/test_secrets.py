@@ -8,7 +8,7 @@ from starling.llm.secrets import MASK, _values, find_secrets, mask_secrets, trai
 
 # Made-up credentials and look-alikes for the test; none was ever issued.
 KEY = "AKIA" + "Q7W2E9R4T6Y1U8I3"
-SCHEMA = "score long, doc_id long, text string"
+SCHEMA = "score long, doc_id long, text string, text_key string, _spans string"
 
 
 def test_assigned_values_of_any_form(spark):
@@ -47,7 +47,7 @@ def test_rare_secrets_are_learned_from(spark, monkeypatch):
 def test_secrets_are_found_and_masked(spark):
     rows = [(i, f"the house is here {KEY[:-1]}{i % 9} and there password=f3a9{i:04}bc7e1d22, so\nmail ab{i}.42@mail{i % 7}.example.com or 10.20.{i}.40 +1 (555) 555-{i:04}") for i in range(120)]
     rows += [(500, None), (501, ""), (None, f"x {KEY}"), (7, rows[7][1])]
-    df = spark.createDataFrame([(0, *r) for r in rows], SCHEMA)
+    df = spark.createDataFrame([(0, *r, "x", "y") for r in rows], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     secrets = find_secrets(df, path)
     texts = dict(rows)
