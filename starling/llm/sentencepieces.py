@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -95,17 +94,6 @@ class PieceEncoder:
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)
 
-    def forget(self) -> None:
-        """Lets go of the words met so far."""
-        self.chunks.clear()
-        self.words.clear()
-
-
-@lru_cache(maxsize=1)
-def _encoder(model: bytes) -> PieceEncoder:
-    """Kept by a worker from task to task, without the words it met."""
-    return PieceEncoder(model)
-
 
 def read_model(path: str) -> bytes:
     with open(path, "rb") as f:
@@ -121,7 +109,8 @@ def encode_and_decode(docs: DataFrame, model_path: str, text_col: str = "text")
     kept = [c for c in docs.columns if c not in (text_col, "ids", "decoded")]
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(model.value)
+        # A worker serves other jobs too, so nothing is kept beyond the task.
+        encoder = PieceEncoder(model.value)
         for batch in batches:
             # Ids take more room than texts, so they go out a few rows at a time.
             for at in range(0, len(batch), ROWS_AT_ONCE):
@@ -130,7 +119,6 @@ def encode_and_decode(docs: DataFrame, model_path: str, text_col: str = "text")
                 part["ids"] = pd.Series([np.array(i, dtype=np.int32) for i in ids], index=part.index, dtype=object)
                 part["decoded"] = pd.Series([encoder.decode(i) if i else "" for i in ids], index=part.index, dtype=object)
                 yield part
-        encoder.forget()
 
     source = docs.select(*kept, F.col(text_col).alias("text of this row"))
     schema = docs.select(*kept, F.array(F.lit(0)).alias("ids"), F.lit("").alias("decoded")).schema
