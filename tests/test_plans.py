@@ -1,6 +1,7 @@
 """Physical plans: filters reach the scan, scans read only needed columns, no Python in batch jobs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starling.carsales import BRANCH, DIMENSIONS
 from starling.operators.enrich import enrich
@@ -22,8 +23,6 @@ def test_mark_filter_is_pushed_into_the_scan(spark, sf01, capsys):
 
 
 def test_arrival_filter_is_pushed_into_the_scan(spark, sf01, capsys):
-    from pyspark.sql import functions as F
-
     plan = plan_of(arrived_after(read_feed(spark, sf01), F.lit("2023-01-01 02:07:00").cast("timestamp")), capsys)
     assert "GreaterThan(landed_at," in plan
 
@@ -90,3 +89,12 @@ def test_block_merge_reads_only_touched_partitions(spark, sf001, capsys):
     plan = plan_of(merge_fact_blocks(stored, second, dims, blocks), capsys)
     scan = next(line for line in plan.splitlines() if "PartitionFilters" in line and BLOCK in line)
     assert f"{BLOCK}#" in scan and " IN (" in scan.replace("isnotnull", "")
+
+
+def test_long_names_are_not_broadcast(spark, monkeypatch):
+    from starling.operators import lookup
+
+    names = spark.range(100).select("id", F.repeat(F.lit("é"), 50).alias("name"), F.lit(None).cast("string").alias("none"))
+    assert lookup.fits_broadcast(names) and lookup.fits_broadcast(names.limit(0)) and not lookup.fits_broadcast(names, 99)
+    monkeypatch.setattr(lookup, "BROADCAST_MAX_TEXT_BYTES", 100 * 100 - 1)
+    assert not lookup.fits_broadcast(names) and lookup.fits_broadcast(names.select("id"))
