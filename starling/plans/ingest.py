@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starling.carsales import RAW_COLUMNS, SOURCE_NAME
 from starling.operators.enrich import enrich, unify_spellings, validate, with_sale_month
 from starling.operators.extract import above_mark, arrived_after, date_range
 from starling.plans.star import Star
-from starling.sources.tables import read_feed, read_feed_declared, table_path, write_parquet
+from starling.sources.tables import SchemaMismatch, read_feed, read_feed_declared, table_path, write_parquet
 from starling.sources.warehouse import Warehouse
 from starling.session import scratch_root
 
@@ -75,6 +76,38 @@ def silver_with_one_spelling(spark: SparkSession, folder: str) -> DataFrame:
     return star.publish_silver(unify_spellings(read_feed(spark, folder), ["Branch_ID", "Dealer_ID", "Model_ID"]))
 
 
+def _exactly(field: T.StructField, target: T.DataType) -> Column:
+    """The column as ``target``; a value that would change or get lost fails the job."""
+    c = F.col(f"`{field.name}`")
+    if field.dataType == target:
+        return c
+    value = c.try_cast(target)
+    fits = value.isNotNull() & (value == c) if isinstance(field.dataType, T.NumericType) else value.isNotNull()
+    problem = F.concat(F.lit(f"{field.name} is no {target.simpleString()}: "), c.cast("string"))
+    return F.when(c.isNull() | fits, value).otherwise(F.raise_error(problem))
+
+
+def conform(delivery: DataFrame, schema: T.StructType) -> DataFrame:
+    """A delivery under ``schema``: columns by name in any case and order, missing ones NULL.
+
+    A column that ``schema`` lacks raises ``SchemaMismatch``, since its values would be lost.
+    """
+    found = {f.name.lower(): f for f in delivery.schema}
+    if unknown := sorted(found.keys() - {f.name.lower() for f in schema}):
+        raise SchemaMismatch(f"columns without a place in silver: {', '.join(unknown)}")
+    missing = T.StructField("", T.NullType())
+    columns = [(f, found.get(f.name.lower(), missing)) for f in schema]
+    return delivery.select(*[(_exactly(own, f.dataType) if own.name else F.lit(None).cast(f.dataType)).alias(f.name) for f, own in columns])
+
+
+def silver_from_deliveries(star: Star, deliveries: list[DataFrame], schema: T.StructType) -> DataFrame:
+    """One silver table over bronze deliveries whose columns differ."""
+    rows = star.spark.createDataFrame([], schema)
+    for delivery in deliveries:
+        rows = rows.unionByName(conform(delivery, schema))
+    return star.publish_silver(rows)
+
+
 def validate_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows to silver, invalid rows with their reason to quarantine.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starling.plans import audits, ingest, loads, repairs, reports
+from starling.plans import audits, history, ingest, loads, repairs, reports
 from starling.streaming import jobs as streams
 
 JOBS = {
@@ -27,6 +27,8 @@ JOBS = {
     "star_key_repair": repairs.star_key_repair,
     "lost_model_backfill": repairs.lost_model_backfill,
     "undo_and_reload_increment": repairs.undo_and_reload,
+    "branch_history_star": history.branch_history_star,
+    "reported_revenue_by_load": history.reported_revenue_by_load,
     "land_raw_to_staging": ingest.land_to_staging,
     "extract_increment_by_mark": ingest.extract_by_mark,
     "extract_by_arrival_time": ingest.extract_by_arrival,
