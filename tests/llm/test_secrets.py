@@ -1,10 +1,12 @@
 import os
+import random
+import string
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from starling.llm import secrets as secrets_module
-from starling.llm.secrets import MASK, _values, find_secrets, mask_secrets, train
+from starling.llm.secrets import MASK, _values, candidates, find_secrets, mask_secrets, train
 
 # Made-up credentials and look-alikes for the test; none was ever issued.
 KEY = "AKIA" + "Q7W2E9R4T6Y1U8I3"
@@ -31,6 +33,46 @@ def test_assigned_values_of_any_form(spark):
     assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
 
 
+# Made-up values assigned to telling names, labelled by hand: secrets first, then harmless ones.
+SECRETS = [
+    "password: kR7!vbq2Lm", "DB_PASSWORD=wintermoonlantern", "secret: 9f8e7d6c5b4a39281706", "token = 'eyJhbGciOi.J9sdkf83.kdfj3'",
+    "api_key: Zx81-Qp55-Lk09-Ty77", "pwd=letme1n", 'access_key="b64Rk29vLmPq0sTz"', "passwd: Tr0ub4dor&3", "token: 7c1de5b0a9f24e6688d3",
+    "private_key = MIIEvQIBADANBgkqhkiG", "secret=opensesamegate77", "password: bluefroggarden",
+]
+HARMLESS = [
+    "The secret: **patience**", "Your token: **required** field", "password: **string**", "api_key = **None**", "secret: **see** page 12",
+    "The secret: patience and time", "password: required", "token: string", "api_key = None", "secret: see the notes", "password: <password>",
+    "token=$TOKEN", "Password: your_password", "secret: practice", "token: optional", "password = xxxx", "The secret: listening", "pwd: none",
+]
+
+
+def test_ordinary_words_after_telling_names_are_no_secrets(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    # The corpus to learn from assigns nothing but made-up secrets, so only decoys show it harmless values.
+    rng = random.Random(5)
+    words = "river stone paper cloud tiger apple music silver window forest candle rocket".split()
+    signs = ["{}: {}", "{}={}", "{} = '{}'", '{}="{}"']
+    forms = [
+        lambda: "".join(rng.sample(words, 3)),
+        lambda: rng.choice(words) + str(rng.randint(1, 9999)),
+        lambda: "".join(rng.choices("0123456789abcdef", k=rng.randint(16, 40))),
+        lambda: "".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(10, 32))),
+        lambda: "".join(rng.choices(string.ascii_letters + string.digits + "!&#?-.", k=rng.randint(7, 16))),
+    ]
+    names = ["password", "token", "secret", "api_key", "pwd"]
+    texts = [(i, f"see page{i}number1 and " + rng.choice(signs).format(rng.choice(names), rng.choice(forms)()) + " there") for i in range(2000)]
+    learned = candidates(spark.createDataFrame(texts, "doc_id long, text string"), path)
+    asked = spark.createDataFrame([*enumerate(SECRETS + HARMLESS)], "doc_id long, text string")
+    found = {r.doc_id for r in find_secrets(asked, path, learned).collect()}
+    right = len([i for i in found if i < len(SECRETS)])
+    missed = [t for i, t in enumerate(SECRETS) if i not in found]
+    wrong = [HARMLESS[i - len(SECRETS)] for i in found if i >= len(SECRETS)]
+    assert right >= 0.9 * len(SECRETS) and right >= 0.9 * len(found), (missed, wrong)
+    # The same texts, learned from as they stand.
+    found = {r.doc_id for r in find_secrets(asked, path).collect()}
+    assert found == set(range(len(SECRETS)))
+
+
 def test_rare_secrets_are_learned_from(spark, monkeypatch):
     monkeypatch.setattr(secrets_module, "MOST_LABELLED", 400)
     # Ten findings are plainly secrets; a hundred look like the many that are none.
