@@ -256,27 +256,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     listed = saved(listed, "listed")
     # Then the classes outside the centre's component meet all others of the
-    # list, unless a common reference rules a link out.
-    x, y = listed.where("component <> home").alias("x"), listed.alias("y")
-    matches = F.greatest("x.matches", "y.matches")
+    # list. Classes with one reference meet there, once a pair rather than in
+    # every entry they share, unless what they have in common with it rules a link out.
+    similar_size = 100 * F.least("x.size", "y.size") >= PERCENT * F.greatest("x.size", "y.size")
+    once = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.home")) | (F.col("x.node") < F.col("y.node")))
+    pair = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
+
+    home = groups.select(F.col("node").alias("reference"), F.col("component").alias("home"))
+    around = listed.where("reference <> node").select("node", "reference", "size", "overlap", "spare", "component").distinct()
+    around = saved(around.join(home, "reference", "left").withColumn("home", F.coalesce("home", "reference")), "around")
     most = F.least("x.overlap", "y.overlap") + F.least("x.spare", "y.spare")
     possible = (100 + PERCENT) * most >= PERCENT * (F.col("x.size") + F.col("y.size"))
+    x, y = around.where("component <> home").alias("x"), around.alias("y")
+    met_there = x.join(y, (F.col("x.reference") == F.col("y.reference")) & once & similar_size & possible).select(*pair)
+
+    x, y = listed.where("component <> home").alias("x"), listed.alias("y")
+    matches = F.greatest("x.matches", "y.matches")
     meet = (
         (F.col("x.token") == F.col("y.token"))
-        & (F.col("x.component") != F.col("y.component"))
-        & ((F.col("y.component") == F.col("y.home")) | (F.col("x.node") < F.col("y.node")))
+        & once
         & (F.col("x.level") <= matches)
         & (F.col("y.level") <= matches)
-        & (100 * F.least("x.size", "y.size") >= PERCENT * F.greatest("x.size", "y.size"))
-        & ((F.col("x.reference") != F.col("y.reference")) | possible)
-    )
-    met = (
-        x.join(y, meet)
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), matches.alias("m"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("n"), F.first("m").alias("m"))
-        .where("n >= m")
+        & similar_size
+        & (F.col("x.reference") != F.col("y.reference"))
     )
+    met = x.join(y, meet).select(*pair, matches.alias("m")).groupBy("a", "b").agg(F.count("*").alias("n"), F.first("m").alias("m"))
+    met = met.where("n >= m").select("a", "b").union(met_there)
     known = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     second = _verified(docs, described, saved(met.join(known, ["a", "b"], "left_anti"), "met"), rest=False)
     links = links.union(second.where("linked").select("a", "b"))
