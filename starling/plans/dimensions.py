@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from starling.functions import category_of, latest
 from starling.operators.keys import greatest_key, number_densely
@@ -142,9 +143,43 @@ def replay_members(target: DataFrame, members: DataFrame, dim: Dimension) -> Dat
     return kept.unionByName(added.select(*dim.columns))
 
 
-def replay_batches(target: DataFrame, rows: DataFrame, dim: Dimension, batch: Column) -> DataFrame:
-    """The dimension after merging each batch of ``rows`` in ascending ``batch`` order.
+VALID_FROM, VALID_UNTIL = "valid_from", "valid_until"
 
-    Rows whose ``batch`` is NULL are not part of any batch.
+
+def batch_states(target: DataFrame, rows: DataFrame, dim: Dimension, batch: str) -> DataFrame:
+    """Every state of the dimension while the batches of ``rows`` are merged one by one.
+
+    One row per dimension row and set of attributes, with the batch from which it
+    holds (NULL: from the start) and the one that ends it (NULL: none). The state
+    after a batch is a filter on these two, so the size follows the changes, not
+    batches times members. Names and keys are those of one Type 1 merge per batch.
     """
-    return replay_members(target, members_by_dimension(rows, (dim,), batch)[dim.name], dim)
+    sources, key = list(dim.attributes.values()), dim.surrogate_key
+    present = rows.where(F.col(dim.source_key).isNotNull() & F.col(batch).isNotNull())
+    picked = present.groupBy(F.col(dim.source_key).alias(dim.business_key), F.col(batch).alias(VALID_FROM)).agg(
+        latest(*dim.pick_order, *sources, F.lit(0)).alias("_pick")
+    )
+    own = Window.partitionBy(dim.business_key).orderBy(VALID_FROM)
+    ensure_checkpoint_dir(rows.sparkSession)
+    changes = _derive(
+        picked.select(
+            dim.business_key, *[F.col(f"_pick.{src}").alias(attr) for attr, src in dim.attributes.items()],
+            VALID_FROM, F.lead(VALID_FROM).over(own).alias(VALID_UNTIL),
+        ),
+        dim,
+    ).checkpoint()
+    first = changes.groupBy(dim.business_key).agg(F.min(VALID_FROM).alias("_first"))
+    start = target.select(*dim.columns)
+    known = start.where(F.col(dim.business_key).isNotNull()).select(dim.business_key, key)
+    fresh = first.join(known, dim.business_key, "left_anti")
+    added = number_densely(fresh, ["_first", dim.business_key], key, greatest_key(start, key)).select(dim.business_key, key)
+    before = start.join(first, dim.business_key, "left").select(
+        *dim.columns, F.lit(None).cast("string").alias(VALID_FROM), F.col("_first").alias(VALID_UNTIL)
+    )
+    after = changes.join(known.unionByName(added), dim.business_key)
+    return before.unionByName(after.select(*before.columns))
+
+
+def state_after(batch: str) -> str:
+    """The condition on ``batch_states`` for the dimension after a batch, given as a SQL literal."""
+    return f"({VALID_FROM} IS NULL OR {VALID_FROM} <= {batch}) AND ({VALID_UNTIL} IS NULL OR {VALID_UNTIL} > {batch})"

@@ -8,18 +8,20 @@ the published table read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.carsales import BRANCH, DATE, DEALER, GIVEN_GOLD, GOLD_TABLES, MODEL, SALES
 from starling.operators.extract import above_mark, late_behind_mark, up_to_mark
-from starling.plans.dimensions import empty_dimension, merge_dimension, replay_batches
+from starling.plans.dimensions import batch_states, empty_dimension, merge_dimension, state_after
 from starling.plans.fact import repair_fact
-from starling.plans.star import Star
+from starling.plans.star import LOAD_RUNS, Star
 from starling.session import scratch_root
-from starling.sources.marks import now
+from starling.sources.marks import HISTORY_SCHEMA, now
 from starling.sources.tables import read_feed, table_path
-from starling.sources.warehouse import Warehouse
+from starling.sources.warehouse import Warehouse, quoted
 from starling.spec import Dimension
 
 
@@ -151,20 +153,43 @@ def fact_backfill_late(spark: SparkSession, folder: str) -> DataFrame:
     return star.merge_fact(bronze)
 
 
-def replay_daily_branch(spark: SparkSession, folder: str) -> DataFrame:
-    """The branch dimension after loading the increment one sale day at a time.
+def replay_days(star: Star, feed: DataFrame, dim: Dimension, last_day: str | None = None) -> DataFrame:
+    """Loads the increment above the mark into one dimension, a sale day at a time.
 
-    Computed in one pass equal to the day-by-day merges; the mark then
-    moves to the last day.
+    All days are computed in one pass. Then each is published in order, together
+    with its mark, as a view of that day's state, so a stopped run is continued from
+    the last day it published. ``last_day`` ends the run early.
     """
+    read_at = now()
+    mark = star.mark()
+    rows = above_mark(feed, mark)
+    states, runs = f"{dim.name}_days", f"{LOAD_RUNS}_days"
+    days = sorted(r[0] for r in rows.select("Date_ID").distinct().collect() if last_day is None or r[0] <= last_day)
+    if not days:
+        return star.dimension(dim.name)
+    marks = star.spark.createDataFrame([(d,) for d in days], "day string").select(
+        F.lit(star.source).alias("source_name"), F.col("day").alias("last_load"),
+        F.timestamp_micros(F.lit(read_at)).alias("updated_at"), F.lit("succeeded").alias("status"), "day",
+    )
+    changes = batch_states(star.dimension(dim.name), rows, dim, "Date_ID")
+    history = star.history().withColumn("day", F.lit(None).cast("string")).unionByName(marks)
+    # A stopped run's views go on reading its own tables, so each run has new ones.
+    suffix = uuid.uuid4().hex[:8]
+    star.wh.publish(f"{states}_{suffix}", changes)
+    star.wh.publish(f"{runs}_{suffix}", history.coalesce(1))
+    for day in days:
+        until = f"'{quoted(day)}'"
+        star.wh.publish_queries({
+            dim.name: f"SELECT {', '.join(dim.columns)} FROM {{schema}}.{states}_{suffix} WHERE {state_after(until)}",
+            LOAD_RUNS: f"SELECT {', '.join(HISTORY_SCHEMA.names)} FROM {{schema}}.{runs}_{suffix} WHERE day IS NULL OR day <= {until}",
+        })
+    return star.dimension(dim.name)
+
+
+def replay_daily_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """The branch dimension after loading the increment one sale day at a time."""
     star = Star.fresh(spark, "daily").attach_given(folder, [BRANCH.name])
-    rows = _increment(spark, folder, star)
-    replayed = replay_batches(star.dimension(BRANCH.name), rows, BRANCH, F.col("Date_ID"))
-    out = star.wh.publish(BRANCH.name, replayed)
-    top = rows.agg(F.max("Date_ID")).first()[0]
-    if top is not None:
-        star.record_mark(top)
-    return out
+    return replay_days(star, read_feed(spark, folder), BRANCH)
 
 
 def rebuild_from_history(spark: SparkSession, folder: str) -> DataFrame:

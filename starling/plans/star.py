@@ -64,6 +64,11 @@ class Star:
         """The star kept at ``root``: as its last run left it, or new where there is none."""
         return cls(Warehouse.open(spark, root))
 
+    @classmethod
+    def apart(cls, spark: SparkSession, root: str) -> "Star":
+        """The star kept at ``root``, whose changes only this object sees until they are recorded."""
+        return cls(Warehouse.open(spark, root, f"apart_{uuid.uuid4().hex[:12]}"))
+
     # -- state ---------------------------------------------------------
     def attach_given(self, folder: str, tables: list[str] | None = None) -> "Star":
         """Register delivered gold tables and load history as the current state.
@@ -194,10 +199,14 @@ class Star:
         if stop_after == "dimensions":
             return self.summary()
         self.merge_fact(silver)
-        top = bronze.agg(F.max("Date_ID")).first()[0]
-        self.record_mark(max(top, mark) if (top is not None and mark is not None) else (top or mark), read_at)
+        self.move_mark(bronze, read_at)
         return self.summary()
 
+    def move_mark(self, bronze: DataFrame, read_at: int) -> None:
+        """Records a successful run over ``bronze``; the mark never moves backwards."""
+        top, mark = bronze.agg(F.max("Date_ID")).first()[0], self.mark()
+        self.record_mark(max(top, mark) if (top is not None and mark is not None) else (top or mark), read_at)
+
     def initial_load(self, rows: DataFrame, mark: str | None) -> DataFrame:
         """Build all five tables from empty over ``rows`` and record ``mark``.
 

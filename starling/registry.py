@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starling.plans import audits, history, ingest, loads, repairs, reports
+from starling.plans import audits, history, ingest, loads, overlaps, repairs, reports
 from starling.streaming import jobs as streams
 
 JOBS = {
@@ -24,6 +24,7 @@ JOBS = {
     "replay_daily_dim_loads": loads.replay_daily_branch,
     "rebuild_star_from_history": loads.rebuild_from_history,
     "gold_catalog_setup": loads.gold_catalog,
+    "overlapping_loads": overlaps.overlapping_loads,
     "star_key_repair": repairs.star_key_repair,
     "lost_model_backfill": repairs.lost_model_backfill,
     "undo_and_reload_increment": repairs.undo_and_reload,

@@ -59,15 +59,19 @@ class Files:
 
 @dataclass
 class Place:
-    """Where one table lies: its folder, and partitions that lie elsewhere by value."""
+    """Where one table lies: its folder, and partitions that lie elsewhere by value.
+
+    A table that shows part of others has a ``query`` over them and no folder.
+    """
 
     path: str
     partition_by: list[str] = field(default_factory=list)
     schema: dict | None = None
     moved: dict[str, str] = field(default_factory=dict)
+    query: str | None = None
 
     def folders(self) -> list[str]:
-        return [self.path, *self.moved.values()]
+        return [] if self.query else [self.path, *self.moved.values()]
 
 
 @dataclass
@@ -84,7 +88,12 @@ _STATE = re.compile(r"(\d{12})\.json")
 
 
 class TableRecord:
-    """The numbered states under ``root``. One writer at a time."""
+    """The numbered states under ``root``.
+
+    Of several writers that add the same number, one succeeds and the others
+    get a ``FileExistsError``, as far as the file system refuses to rename onto
+    an existing file.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.files = Files(spark)

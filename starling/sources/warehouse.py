@@ -16,6 +16,8 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +27,9 @@ from starling.sources.record import Place, State, TableRecord
 from starling.sources.tables import write_parquet
 
 
-def _quote(path: str) -> str:
-    return path.replace("\\", "\\\\").replace("'", "\\'")
+def quoted(text: str) -> str:
+    """Text as it stands between single quotes in SQL."""
+    return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
 _NEXT, _FIRST = "__next", "__first"
@@ -55,17 +58,19 @@ class Warehouse:
         self.record = TableRecord(spark, self.root)
         self.state = self.record.latest() or State(0, 0, {})
         self.written: set[str] = set()
+        self._recording = True
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> Warehouse:
+    def open(cls, spark: SparkSession, root: str, schema: str | None = None) -> Warehouse:
         """The warehouse kept at ``root``, with every table as its last run left it.
 
         An empty or missing folder gives an empty warehouse. Files without a
-        record are refused: they would otherwise be taken for no tables.
+        record are refused: they would otherwise be taken for no tables. With a
+        ``schema`` of its own, a run sees its tables alone until they are recorded.
         """
         root = root.rstrip("/")
-        wh = cls(spark, root, f"kept_{hashlib.md5(root.encode()).hexdigest()[:12]}")
+        wh = cls(spark, root, schema or f"kept_{hashlib.md5(root.encode()).hexdigest()[:12]}")
         if not wh.state.number and wh.record.files.names(root):
             raise UnrecordedFiles(f"{root} holds files but no record of its tables")
         wh._register_all()
@@ -75,8 +80,12 @@ class Warehouse:
         """Makes the catalog show exactly the tables of the current state."""
         for row in self.spark.sql(f"SHOW TABLES IN `{self.schema}`").collect():
             if row.tableName not in self.state.tables:
-                self.spark.sql(f"DROP TABLE {self.name(row.tableName)}")
-        for table, place in self.state.tables.items():
+                self._drop(row.tableName)
+        # Tables that show part of others come after those.
+        for table, place in sorted(self.state.tables.items(), key=lambda t: t[1].query is not None):
+            if place.query:
+                self._show_query(table, place.query)
+                continue
             schema = T.StructType.fromJson(place.schema) if place.schema else None
             self._show(table, place.path, place.partition_by or None, schema)
             if place.moved:
@@ -84,8 +93,26 @@ class Warehouse:
 
     def _note(self, tables: dict[str, Place], at: int | None = None, note: str | None = None) -> None:
         at = time.time_ns() // 1000 if at is None else at
-        self.state = State(self.state.number + 1, at, tables, note)
-        self.record.add(self.state)
+        if not self._recording:
+            self.state = State(self.state.number, at, tables, note)
+            return
+        state = State(self.state.number + 1, at, tables, note)
+        self.record.add(state)
+        self.state = state
+
+    @contextmanager
+    def one_change(self) -> Iterator[None]:
+        """Records all table changes made inside as a single new state, at the end.
+
+        Raises ``FileExistsError`` if another writer has recorded a state since
+        this warehouse was opened; then none of the changes are recorded.
+        """
+        self._recording = False
+        try:
+            yield
+        finally:
+            self._recording = True
+        self._note(self.state.tables, note=self.state.note)
 
     def snapshot(self, note: str) -> int:
         """Saves the current state under its own number, to be restored later."""
@@ -116,8 +143,14 @@ class Warehouse:
     def _known(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.schema}.{table}")
 
+    def _kind(self, table: str) -> str:
+        return "VIEW" if self.spark.catalog.getTable(f"{self.schema}.{table}").tableType == "VIEW" else "TABLE"
+
     def _rename(self, old: str, new: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name(old)} RENAME TO {self.name(new)}")
+        self.spark.sql(f"ALTER {self._kind(old)} {self.name(old)} RENAME TO {self.name(new)}")
+
+    def _drop(self, table: str) -> None:
+        self.spark.sql(f"DROP {self._kind(table)} {self.name(table)}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
@@ -153,7 +186,7 @@ class Warehouse:
             columns = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
         partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)}{columns} USING parquet{partitioned} LOCATION '{_quote(path)}'"
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)}{columns} USING parquet{partitioned} LOCATION '{quoted(path)}'"
         )
 
     def register(self, table: str, path: str) -> None:
@@ -183,6 +216,30 @@ class Warehouse:
         self.repoint(table, path, partition_by, df.schema, at)
         return self.table(table)
 
+    def publish_queries(self, queries: dict[str, str]) -> None:
+        """Makes tables show the results of queries over other tables, all in one state.
+
+        The queries write ``{schema}`` for the schema of the tables they read. The record
+        changes in one step and the catalog follows, as in ``restore``.
+        """
+        self._note({**self.state.tables, **{t: Place("", query=q) for t, q in queries.items()}})
+        for table, query in queries.items():
+            self._show_query(table, query)
+
+    def _show_query(self, table: str, query: str) -> None:
+        text = query.replace("{schema}", f"`{self.schema}`")
+        if not self.exists(table) or self._kind(table) == "VIEW":
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS {text}")
+            return
+        self._drop_unfinished(f"{table}{_NEXT}")
+        self.spark.sql(f"CREATE VIEW {self.name(table + _NEXT)} AS {text}")
+        self._drop(table)
+        self._rename(f"{table}{_NEXT}", table)
+
+    def _drop_unfinished(self, table: str) -> None:
+        if self._known(table):
+            self._drop(table)
+
     def versions(self, table: str) -> list[Version]:
         """Every folder written for the table, oldest first, and when it fell out of use.
 
@@ -252,9 +309,9 @@ class Warehouse:
         for v, where in sorted(places.items()):
             spec = f"{column}={v}"
             if v in existing:
-                self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION ({spec}) SET LOCATION '{_quote(where)}'")
+                self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION ({spec}) SET LOCATION '{quoted(where)}'")
             else:
-                added.append(f"PARTITION ({spec}) LOCATION '{_quote(where)}'")
+                added.append(f"PARTITION ({spec}) LOCATION '{quoted(where)}'")
         if added:
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {' '.join(added)}")
         self.spark.catalog.refreshTable(f"{self.schema}.{table}")
@@ -280,8 +337,8 @@ class Warehouse:
         the old table, the new one, or a swap that ``exists`` finishes.
         """
         replaced = self.exists(table)
-        if replaced and not partition_by and not self.partition_columns(table):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{_quote(path)}'")
+        if replaced and not partition_by and self._kind(table) == "TABLE" and not self.partition_columns(table):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{quoted(path)}'")
             self.spark.catalog.refreshTable(f"{self.schema}.{table}")
             return
         if schema is not None and partition_by:
@@ -295,11 +352,11 @@ class Warehouse:
             return
         # Only a successor of an existing table may be taken up by ``exists``.
         new = f"{table}{_NEXT if replaced else _FIRST}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(new)}")
+        self._drop_unfinished(new)
         self._attach(new, path, schema, partition_by)
         if partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {self.name(new)}")
         if replaced:
-            self.spark.sql(f"DROP TABLE {self.name(table)}")
+            self._drop(table)
         self._rename(new, table)
         self.spark.catalog.refreshTable(f"{self.schema}.{table}")

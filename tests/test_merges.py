@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starling.carsales import BRANCH, DATE, MODEL, RAW_SCHEMA
 from starling.operators.merge import upsert_grain, upsert_members
-from starling.plans.dimensions import empty_dimension, merge_dimension, replay_batches
+from starling.plans.dimensions import empty_dimension, members_by_dimension, merge_dimension, replay_members
 from starling.plans.fact import FACT_SCHEMA, merge_fact, repair_fact
 
 DIM_SCHEMA = "branch_id string, BranchName string, dim_branch_key long"
@@ -101,7 +101,7 @@ def test_replay_by_batch_equals_repeated_merges(spark):
         ],
     )
     target = spark.createDataFrame([("c", "C0", 7)], DIM_SCHEMA)
-    replayed = replay_batches(target, rows, BRANCH, F.col("Date_ID"))
+    replayed = replay_members(target, members_by_dimension(rows, (BRANCH,), F.col("Date_ID"))[BRANCH.name], BRANCH)
     step = target
     for day in ["DT20230101", "DT20230102", "DT20230103"]:
         step = spark.createDataFrame(merge_dimension(step, rows.where(F.col("Date_ID") == day), BRANCH).collect(), DIM_SCHEMA)
