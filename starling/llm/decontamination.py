@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.tables import SLOTS, slot_counts, task_sums
+from starling.llm.tables import SLOTS, saved, slot_counts, task_sums
 from starling.llm.words import as_bytes, hash_words
 
 # Passages are three blocks long and start at every block.
@@ -34,7 +34,10 @@ LEAST_SHARE = 0.6
 ANSWER_SHARE = 0.5
 # Words more frequent than this are terms only where a text has too few others.
 COMMON = 1 / 1000
-MOST_BENCHMARK_BYTES = 64 << 20
+# A larger benchmark is searched for in parts of about this size.
+PART_BYTES = 4 << 20
+# Products of passages and benchmark texts that are held at once.
+MOST_PRODUCTS = 1 << 23
 
 
 def _slots(words: np.ndarray) -> np.ndarray:
@@ -110,11 +113,12 @@ def _latent_space(texts: DataFrame, terms, items: list[np.ndarray], seed: int =
         return out * known.weights[:, None]
 
     image = task_sums(texts, project, start.size).reshape(start.shape)
-    own = np.zeros((len(items), n))
-    for row, words in zip(own, items):
+    texts_image = np.zeros(start.shape)
+    for words in items:
         term = terms.value.of_slot[_slots(words)]
-        np.add.at(row, term[term >= 0], terms.value.weights[term[term >= 0]])
-    texts_image = own.T @ (own @ start)
+        term, times = np.unique(term[term >= 0], return_counts=True)
+        weights = (terms.value.weights[term] * times)[:, None]
+        texts_image[term] += weights * (start[term] * weights).sum(axis=0)
     image = image / max(np.linalg.norm(image), 1e-9) + texts_image / max(np.linalg.norm(texts_image), 1e-9)
     basis, _ = np.linalg.qr(image)
     return basis.astype(np.float32)
@@ -165,8 +169,9 @@ class _Matcher:
             passages[same] += single[k : k + firsts[-1]][same]
         norms = np.linalg.norm(passages, axis=1)
         full = np.flatnonzero(norms > 0)
-        for at in range(0, len(full), 20_000):
-            some = full[at : at + 20_000]
+        step = max(1, MOST_PRODUCTS // max(1, len(self.queries)))
+        for at in range(0, len(full), step):
+            some = full[at : at + step]
             near, query = np.nonzero(passages[some] @ self.queries.T >= LEAST_COSINE * norms[some, None])
             text = np.searchsorted(firsts, some[near], side="right") - 1
             first = (np.cumsum(counts) - counts)[text] + (some[near] - firsts[text]) * BLOCK_WORDS
@@ -191,30 +196,42 @@ class _Matcher:
         return found
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
     """``docs`` plus ``leaks``: the benchmark items in each text and the share of their words found.
 
-    The benchmark goes to every task, so its size is checked first; a larger
-    one has to be searched for in parts.
+    The benchmark goes to every task. One of more than ``part_bytes`` is
+    searched for in parts, each with a latent space of its own, so that the
+    memory needed does not grow with it.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("item is not null and text is not null").distinct()
-    if (size := items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > MOST_BENCHMARK_BYTES:
-        raise ValueError(f"{size} bytes of benchmark texts; search for at most {MOST_BENCHMARK_BYTES} at a time")
-    rows = sorted(map(tuple, items.collect()))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, -(-size // part_bytes))
+    texts = docs.select(F.col(text_col).alias("text"))
+    corpus = slot_counts(texts, lambda batch: np.concatenate([np.zeros(0, dtype=np.uint64), *(w for w, _ in _groups(batch["text"]))]))
+    none = F.array().cast("array<struct<item_id:long,share:double>>")
+    docs = docs.drop("leaks").withColumn("leaks", none)
+    for part in range(parts):
+        # A part's results are written before the next one, so that only one is in memory.
+        docs = saved(docs, "leaks") if part else docs
+        some = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part) if parts > 1 else items
+        docs = _add_leaks(docs, texts, sorted(map(tuple, some.collect())), corpus, text_col)
+    return docs
+
+
+def _add_leaks(docs: DataFrame, texts: DataFrame, rows: list[tuple[int, str]], corpus: np.ndarray, text_col: str) -> DataFrame:
+    """``docs`` with the leaks of these benchmark texts added to those it has."""
+    context = docs.sparkSession.sparkContext
     words, counts = hash_words(as_bytes(t for _, t in rows))
     own = [(i, w) for (i, _), w in zip(rows, np.split(words, np.cumsum(counts)[:-1]) if rows else []) if len(w)]
-    texts, context = docs.select(F.col(text_col).alias("text")), docs.sparkSession.sparkContext
-    corpus = slot_counts(texts, lambda batch: np.concatenate([np.zeros(0, dtype=np.uint64), *(w for w, _ in _groups(batch["text"]))]))
     terms = context.broadcast(_Terms(corpus, [w for _, w in own]))
     model = context.broadcast((_latent_space(texts, terms, [w for _, w in own]), own))
-    docs = docs.drop("leaks")
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = _Matcher(terms.value, *model.value)
         for batch in batches:
             found = [leaks for words, counts in _groups(batch[text_col]) for leaks in matcher.leaks(words, counts)]
-            batch["leaks"] = [[{"item_id": i, "share": s} for i, s in sorted(f.items())] for f in found]
+            added = [[{"item_id": i, "share": s} for i, s in f.items()] for f in found]
+            batch["leaks"] = [sorted([*old, *new], key=lambda leak: leak["item_id"]) for old, new in zip(batch["leaks"], added)]
             yield batch
 
-    none = F.array(F.struct(F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("share")))
-    return docs.mapInPandas(run, docs.select("*", none.alias("leaks")).schema)
+    return docs.mapInPandas(run, docs.schema)

@@ -8,7 +8,8 @@ rounds of expectation maximisation over the same sums.
 
 A text that is NULL or has no letter is ``und`` with score 0, as is every text
 if there is nothing to learn from. Languages with equal scores are taken in
-alphabetical order. Words longer than 32 characters are scored in parts.
+alphabetical order. Words of any length are scored whole; only learning reads
+those of more than 32 characters in parts.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from starling.llm.tables import saved
 from starling.llm.token_counts import model_pieces
 
 UNKNOWN = "und"
+# Words up to this length are scored many at a time.
 LONGEST = 32
 # Probability of any single character, so that every text has a segmentation.
 ANY_CHARACTER = 1e-7
@@ -80,6 +82,28 @@ class Segmentations:
         sums = self._forward(words, self._matches(words), weights)
         return np.log(sums[[len(w) for w in words], np.arange(len(words))])
 
+    def long_log_probability(self, word: str, weights: np.ndarray) -> np.ndarray:
+        """The same for one word of any length.
+
+        Only the sums of the last few characters are kept. They are rescaled at
+        each character, so that they neither vanish nor take more memory.
+        """
+        kept = int(self.lengths.max(initial=1)) + 1
+        sums = np.zeros((kept, weights.shape[1]))
+        sums[0] = 1
+        total = np.zeros(weights.shape[1])
+        matches = self.automaton.iter(word) if self.pieces else iter(())
+        match = next(matches, None)
+        for at in range(1, len(word) + 1):
+            here = sums[(at - 1) % kept] * ANY_CHARACTER
+            while match and match[0] == at - 1:
+                here += sums[(at - self.lengths[match[1]]) % kept] * weights[match[1]]
+                match = next(matches, None)
+            sums[at % kept] = here
+            sums /= here
+            total += np.log(here)
+        return total
+
     def expected_counts(self, words: list[str], counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is expected in the words, given one column of weights."""
         word, start, end, piece = matches = self._matches(words)
@@ -96,9 +120,14 @@ class Segmentations:
         return np.bincount(piece, share, len(self.pieces))
 
 
+def _words(text: str) -> list[str]:
+    """Words with a leading space mark."""
+    return [SPACE + w for w in text.lower().split()]
+
+
 def _parts(text: str) -> list[str]:
     """Words with a leading space mark, long ones in parts."""
-    words = [SPACE + w for w in text.lower().split()]
+    words = _words(text)
     if max(map(len, words), default=0) > LONGEST:
         words = [w[i : i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
     return words
@@ -165,10 +194,10 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], vocabulary_pa
         for batch in batches:
             out = []
             for at in range(0, len(batch), 500):
-                texts = [_parts(t) if isinstance(t, str) and any(map(str.isalpha, t)) else [] for t in batch[text_col].iloc[at : at + 500]]
+                texts = [_words(t) if isinstance(t, str) and any(map(str.isalpha, t)) else [] for t in batch[text_col].iloc[at : at + 500]]
                 if len(known) > KEPT_WORDS:
                     known, values = {}, values[:0]
-                new = list({w for t in texts for w in t if w not in known})
+                new = list({w for t in texts for w in t if len(w) <= LONGEST and w not in known})
                 for i in range(0, len(new), 20_000):
                     some = new[i : i + 20_000]
                     known.update(zip(some, range(len(known), len(known) + len(some))))
@@ -177,7 +206,10 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], vocabulary_pa
                     if not words or not languages:
                         out.append((UNKNOWN, 0.0))
                         continue
-                    total = values[np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))].sum(axis=0)
+                    total = values[[known[w] for w in words if len(w) <= LONGEST]].sum(axis=0)
+                    for word in words:
+                        if len(word) > LONGEST:
+                            total += segmentations.long_log_probability(word, shared.value)
                     best = int(total.argmax())
                     out.append((languages[best], float(1 / np.exp(total - total[best]).sum())))
             batch[lang] = [o[0] for o in out]

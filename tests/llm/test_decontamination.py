@@ -24,6 +24,8 @@ def test_a_text_copied_to_a_third_of_all_documents(spark, prose):
     bench = spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string")
     found = {(r.doc_id, x.item_id) for r in find_leaks(df, bench).collect() for x in r.leaks}
     assert found == {(d, 0) for d in range(0, 300, 3)} | {(100, 1)}
+    in_parts = find_leaks(df, bench, part_bytes=200)
+    assert {(r.doc_id, x.item_id) for r in in_parts.collect() for x in r.leaks} == found
 
 
 def test_exact_and_reworded_leaks(spark, prose):

@@ -37,6 +37,17 @@ def test_sums_equal_enumerated_segmentations():
     assert np.allclose(got, expected, rtol=1e-4)
 
 
+def test_a_long_word_scores_as_one_sum():
+    rng = np.random.default_rng(2)
+    own = Segmentations(["a", "b", "ab", "ba", "aba", "abbab"])
+    weights = rng.random((6, 3))
+    for length in (1, 33, 200):
+        word = "".join(rng.choice(list("ab"), length))
+        assert np.allclose(own.long_log_probability(word, weights), own.log_probabilities([word], weights)[0])
+    # Here an unscaled sum would vanish.
+    assert np.allclose(own.long_log_probability("x" * 5000, weights), 5000 * np.log(ANY_CHARACTER))
+
+
 def test_held_out_accuracy(spark, sf01, vocabulary):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     train, test = docs.where("doc_id % 3 <> 0"), docs.where("doc_id % 3 = 0")
