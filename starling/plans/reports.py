@@ -193,11 +193,18 @@ def member_activity_span(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dealer_monthly_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Dealers ranked by revenue within each sale month (dense ranks)."""
+    """Dealers ranked by revenue within each sale month (dense ranks).
+
+    A month's distinct revenues are numbered by a distributed sort, so no task
+    holds all dealers of a month.
+    """
+    ensure_checkpoint_dir(spark)
     feed = read_feed(spark, folder).where(F.col("Dealer_ID").isNotNull() & (F.length("Date_ID") >= 8))
     totals = feed.groupBy(month_prefix("Date_ID").alias("sale_month"), "Dealer_ID").agg(_sum0("Revenue").alias("revenue"))
-    order = Window.partitionBy("sale_month").orderBy(F.col("revenue").desc())
-    return totals.withColumn("dense_rank", F.dense_rank().over(order))
+    totals = totals.checkpoint()
+    revenues = totals.select("sale_month", "revenue").distinct()
+    ranks = position_within(revenues, ["sale_month"], [F.col("revenue").desc()], "dense_rank")
+    return totals.join(ranks, ["sale_month", "revenue"]).select("sale_month", "Dealer_ID", "revenue", F.col("dense_rank").cast("int"))
 
 
 def weekday_revenue_profile(spark: SparkSession, folder: str) -> DataFrame:
