@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starling.carsales import BRANCH, DATE, MODEL, RAW_SCHEMA
+from starling.carsales import BRANCH, DATE, DIMENSIONS, MODEL, RAW_SCHEMA
 from starling.operators.merge import upsert_grain, upsert_members
-from starling.plans.dimensions import empty_dimension, members_by_dimension, merge_dimension, replay_members
+from starling.plans.dimensions import distinct_entries, empty_dimension, members_by_dimension, merge_dimension, replay_members
 from starling.plans.fact import FACT_SCHEMA, merge_fact, repair_fact
 
 DIM_SCHEMA = "branch_id string, BranchName string, dim_branch_key long"
@@ -205,3 +205,14 @@ def test_one_pass_members_equal_per_dimension_members(spark):
     together = members_by_dimension(rows, DIMENSIONS)
     for d in DIMENSIONS:
         assert _sorted(together[d.name]) == _sorted(members_of(rows, d)), d.name
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_members_are_picked_without_sorting_the_rows(spark):
+    rows = _raw(spark, [("b1", "d1", "Kiro-M1", 1, 1, "DT20230101", "Old", "D-old")])
+    for batch in (None, F.col("Date_ID")):
+        plan = _plan(distinct_entries(rows, DIMENSIONS, batch))
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
