@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starling.carsales import BRANCH, DATE, DIMENSIONS, MODEL, RAW_SCHEMA
+from starling.operators.dedupe import exact_copies
 from starling.operators.merge import upsert_grain, upsert_members
 from starling.plans.dimensions import distinct_entries, empty_dimension, members_by_dimension, merge_dimension, replay_members
 from starling.plans.fact import FACT_SCHEMA, merge_fact, repair_fact
@@ -216,3 +217,8 @@ def test_members_are_picked_without_sorting_the_rows(spark):
     for batch in (None, F.col("Date_ID")):
         plan = _plan(distinct_entries(rows, DIMENSIONS, batch))
         assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_exact_copies_are_counted_after_the_shuffle(spark):
+    plan = _plan(exact_copies(_raw(spark, [("b", "d", "m", 1, 1, "DT20230101")] * 2)))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
