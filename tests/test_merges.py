@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starling.carsales import BRANCH, DATE, DIMENSIONS, MODEL, RAW_SCHEMA
-from starling.operators.dedupe import exact_copies
+from starling.carsales import BRANCH, DATE, DIMENSIONS, GRAIN_IDS, MODEL, RAW_SCHEMA
+from starling.operators.dedupe import exact_copies, keep_greatest
 from starling.operators.merge import upsert_grain, upsert_members
 from starling.plans.dimensions import distinct_entries, empty_dimension, members_by_dimension, merge_dimension, replay_members
 from starling.plans.fact import FACT_SCHEMA, merge_fact, repair_fact
@@ -222,3 +222,8 @@ def test_members_are_picked_without_sorting_the_rows(spark):
 def test_exact_copies_are_counted_after_the_shuffle(spark):
     plan = _plan(exact_copies(_raw(spark, [("b", "d", "m", 1, 1, "DT20230101")] * 2)))
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_grains_are_reduced_after_the_shuffle(spark):
+    plan = _plan(keep_greatest(_raw(spark, [("b", "d", "m", 1, 1, "DT20230101")] * 2), GRAIN_IDS, ["Revenue", "Units_Sold"]))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
