@@ -146,23 +146,31 @@ def branch_revenue_totals(spark: SparkSession, folder: str) -> DataFrame:
     return star.wh.table("branch_totals").select(*TOTALS_SCHEMA.fieldNames())
 
 
-def first_arrivals(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """One row per sale record (NULL equal to NULL) with its earliest ``landed_at``."""
-    earliest = batch.groupBy(*RECORD_COLUMNS).agg(F.min("landed_at").alias("landed_at"))
-    both = current.select(*RAW_COLUMNS).unionByName(earliest.select(*RAW_COLUMNS))
-    return both.groupBy(*RECORD_COLUMNS).agg(F.min("landed_at").alias("landed_at")).select(*RAW_COLUMNS)
-
-
 # Records are stored by sale day: copies of a record share their Date_ID, so
 # a batch only ever changes the days it holds. Ids that are not a well-formed
 # day share block -1.
 RECORD_DAY = "record_day"
+# A day with more rows than this is reduced and written in several parts.
+ROWS_PER_PART = 1_000_000
 
 
 def record_day() -> Column:
     return F.when(F.col("Date_ID").rlike("^DT[0-9]{8}$"), F.substring("Date_ID", 3, 8).cast("long")).otherwise(F.lit(-1))
 
 
+def first_arrivals(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per sale record (NULL equal to NULL) with its earliest ``landed_at``, gathered by ``record_day``.
+
+    The rows are shuffled once, by day, which also suits a table stored by day.
+    """
+    both = current.select(*RAW_COLUMNS).unionByName(batch.select(*RAW_COLUMNS)).withColumn(RECORD_DAY, record_day())
+    large = both.groupBy(RECORD_DAY).count().where(F.col("count") > ROWS_PER_PART).collect()
+    parts = [F.lit(v) for day, n in large for v in (day, -(-n // ROWS_PER_PART))]
+    n_parts = F.coalesce(F.create_map(*parts)[F.col(RECORD_DAY)], F.lit(1)) if parts else F.lit(1)
+    dealt = both.withColumn("_part", F.pmod(F.xxhash64(*RECORD_COLUMNS), n_parts)).repartition(RECORD_DAY, "_part")
+    return dealt.groupBy(RECORD_DAY, "_part", *RECORD_COLUMNS).agg(F.min("landed_at").alias("landed_at")).select(*RAW_COLUMNS)
+
+
 def dedupe_handler(star: Star, table: str = "sale_records") -> Callable[[DataFrame, int], None]:
     """Per micro-batch: fold the batch into the stored first arrivals of the days it touches."""
 
@@ -173,11 +181,11 @@ def dedupe_handler(star: Star, table: str = "sale_records") -> Callable[[DataFra
             return
         if not star.wh.exists(table):
             merged = first_arrivals(star.spark.createDataFrame([], RAW_SCHEMA), rows)
-            star.wh.publish(table, merged.withColumn(RECORD_DAY, record_day()), [RECORD_DAY])
+            star.wh.publish(table, merged.withColumn(RECORD_DAY, record_day()), [RECORD_DAY], gathered=True)
             return
         current = star.wh.table(table).where(F.col(RECORD_DAY).isin(days))
         merged = first_arrivals(current, rows).withColumn(RECORD_DAY, record_day())
-        star.wh.publish_partitions(table, merged, RECORD_DAY, days)
+        star.wh.publish_partitions(table, merged, RECORD_DAY, days, gathered=True)
 
     return handle
 

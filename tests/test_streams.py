@@ -193,3 +193,17 @@ def test_result_does_not_depend_on_how_the_feed_is_split(spark, sf001, tmp_path,
     rows = spark.read.parquet(f"{sf001}/carsales_raw.parquet")
     rows.repartition(3).write.parquet(str(tmp_path / "carsales_raw.parquet"))
     assert spark_rows(job(spark, str(tmp_path))) == spark_rows(job(spark, sf001))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_records_are_shuffled_once_also_when_a_day_is_split(spark, monkeypatch):
+    rows = [_row("B", n % 7, "DT20230101", _at(2023, 1, 1 + n % 20)) for n in range(40)] + [_row("B", 1, None, _at(2023, 1, 2))]
+    batch = spark.createDataFrame(rows, jobs.RAW_SCHEMA)
+    whole = first_arrivals(batch.limit(0), batch)
+    monkeypatch.setattr(jobs, "ROWS_PER_PART", 3)
+    split = first_arrivals(spark.createDataFrame([], jobs.RAW_SCHEMA), batch)
+    assert _plan(split).count("Exchange ") == 1
+    assert spark_rows(split) == spark_rows(whole) and split.count() == 8
