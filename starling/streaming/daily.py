@@ -37,18 +37,17 @@ def with_day_close(rows: DataFrame) -> DataFrame:
     return rows.withColumn("sale_date", sale_date("Date_ID")).withColumn("close_at", day_close("sale_date"))
 
 
-def counted(rows: DataFrame) -> DataFrame:
-    """Rows with a real sale day that landed before the day closed."""
-    return with_day_close(rows).where(F.col("sale_date").isNotNull() & (F.col("landed_at") < F.col("close_at")))
+def with_reason(rows: DataFrame) -> DataFrame:
+    """``with_day_close`` plus why the daily totals leave a row out: 'bad_date', 'late', or NULL if they don't."""
+    reason = F.when(F.col("sale_date").isNull(), F.lit("bad_date")).when(
+        F.col("landed_at") >= F.col("close_at"), F.lit("late")
+    )
+    return with_day_close(rows).withColumn("reason", reason)
 
 
 def quarantined(rows: DataFrame) -> DataFrame:
     """Rows the daily totals leave out, with ``reason`` 'bad_date' or 'late'."""
-    checked = with_day_close(rows)
-    reason = F.when(F.col("sale_date").isNull(), F.lit("bad_date")).when(
-        F.col("landed_at") >= F.col("close_at"), F.lit("late")
-    )
-    return checked.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*rows.columns, "reason")
+    return with_reason(rows).where(F.col("reason").isNotNull()).select(*rows.columns, "reason")
 
 
 QUARANTINE, BATCH = "quarantine", "batch"
@@ -66,8 +65,6 @@ DAYS_SCHEMA = T.StructType(
 
 def _keep_batch(wh: Warehouse, rows: DataFrame, batch_id: int) -> None:
     """Adds a batch's rows to the quarantine table; a repeated batch replaces its own."""
-    if rows.isEmpty():
-        return
     rows = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
     if wh.exists(QUARANTINE):
         wh.publish_partitions(QUARANTINE, rows, BATCH, [batch_id])
@@ -92,13 +89,14 @@ def day_sums_handler(wh: Warehouse) -> Callable[[DataFrame, int], None]:
         done = days.agg(F.max("last_batch")).first()[0]
         if done is not None and done >= batch_id:
             return
-        closed = F.broadcast(days.where("reported_by IS NOT NULL").select("sale_date"))
-        rows = counted(batch)
-        late = rows.join(closed, "sale_date", "left_semi").select(*batch.columns, F.lit("reported").alias("reason"))
-        _keep_batch(wh, quarantined(batch).unionByName(late), batch_id)
-        new = rows.join(closed, "sale_date", "left_anti").groupBy("sale_date").agg(
+        closed = F.broadcast(days.where("reported_by IS NOT NULL").select("sale_date", F.lit("reported").alias("_reported")))
+        rows = with_reason(batch).join(closed, "sale_date", "left").withColumn("reason", F.coalesce("reason", "_reported"))
+        new = rows.where("reason IS NULL").groupBy("sale_date").agg(
             F.coalesce(F.sum("Revenue"), F.lit(0)).alias("revenue"), F.count(F.lit(1)).alias("sale_rows")
-        )
+        ).checkpoint()
+        # A batch with as many rows as were counted has none for the quarantine.
+        if batch.count() > (new.agg(F.sum("sale_rows")).first()[0] or 0):
+            _keep_batch(wh, rows.where("reason IS NOT NULL").select(*batch.columns, "reason"), batch_id)
         both = days.drop("last_batch").unionByName(new, allowMissingColumns=True).groupBy("sale_date").agg(
             F.sum("revenue").alias("revenue"), F.sum("sale_rows").alias("sale_rows"), F.max("reported_by").alias("reported_by")
         )

@@ -207,3 +207,17 @@ def test_records_are_shuffled_once_also_when_a_day_is_split(spark, monkeypatch):
     split = first_arrivals(spark.createDataFrame([], jobs.RAW_SCHEMA), batch)
     assert _plan(split).count("Exchange ") == 1
     assert spark_rows(split) == spark_rows(whole) and split.count() == 8
+
+
+def test_rows_for_quarantine_are_found_in_one_pass(spark, monkeypatch):
+    from starling.streaming import daily
+
+    kept = []
+    monkeypatch.setattr(daily, "_keep_batch", lambda wh, rows, batch_id: kept.append(rows))
+    handle = daily.day_sums_handler(Star.fresh(spark, "test-one-pass").wh)
+    good, late = _row("B", 1, "DT20230101", _at(2023, 1, 2)), _row("B", 2, "DT20230101", _at(2023, 2, 2))
+    handle(spark.createDataFrame([good], jobs.RAW_SCHEMA), 0)
+    assert not kept
+    handle(spark.createDataFrame([good, late], jobs.RAW_SCHEMA), 1)
+    assert [(r.Revenue, r.reason) for r in kept[0].collect()] == [(2, "late")]
+    assert "Union" not in _plan(kept[0])
