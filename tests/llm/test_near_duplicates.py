@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from starling.llm import near_duplicates as operator
 from starling.llm.near_duplicates import near_duplicates
 from starling.llm.words import as_bytes, shingle_sets
 
@@ -58,6 +59,26 @@ def test_components_equal_brute_force(spark, prose, seed):
     assert found == brute_force(rows)
 
 
+def test_a_passage_shared_with_many_near_copies_makes_few_pairs(spark, prose, monkeypatch):
+    rng = random.Random(5)
+    passage, base = prose(1, 40), prose(2, 110)
+    copies = [edited(rng, passage + base, 0.02) for _ in range(60)]
+    others = [passage + prose(10 + i, 110) for i in range(60)]
+    rows = [(i, " ".join(w)) for i, w in enumerate(copies + others)]
+    compared, pairs = [], operator._possible_pairs
+
+    def counted(*args, **kwargs):
+        found = pairs(*args, **kwargs)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(operator, "_possible_pairs", counted)
+    df = spark.createDataFrame([("en", d, 0, t) for d, t in rows], SCHEMA).repartition(3)
+    assert sorted((tuple(r)[:3] for r in near_duplicates(df).collect()), key=str) == brute_force(rows)
+    # Each of the others would meet each copy in every shingle of the passage that they share.
+    assert sum(compared) < len(copies) * len(others)
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
