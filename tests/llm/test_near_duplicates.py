@@ -1,11 +1,12 @@
 import random
 import re
+import tracemalloc
 
 import pytest
 
 from starling.llm import near_duplicates as operator
 from starling.llm.near_duplicates import near_duplicates
-from starling.llm.words import as_bytes, shingle_sets
+from starling.llm.words import as_bytes, hash_words, shingle_sets
 
 SCHEMA = "lang string, doc_id long, size int, text string"
 
@@ -90,3 +91,15 @@ def test_long_text_is_hashed_in_blocks_like_short_ones(prose):
     part = long[: 1 << 20].rsplit(" ", 1)[0]
     (some,) = shingle_sets(as_bytes([part.upper()]))
     assert set(some.tolist()) <= set(whole.tolist())
+
+
+def test_hashing_many_texts_takes_little_memory():
+    texts = [b"some words of a text " * 100] * 2000
+    hash_words(texts[:1])
+    tracemalloc.start()
+    try:
+        hashes, _ = hash_words(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * hashes.nbytes + 25_000_000
