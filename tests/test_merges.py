@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starling.carsales import BRANCH, DATE, DIMENSIONS, GRAIN_IDS, MODEL, RAW_SCHEMA
+from starling.operators import dedupe
 from starling.operators.dedupe import exact_copies, keep_greatest
 from starling.operators.merge import upsert_grain, upsert_members
 from starling.plans.dimensions import distinct_entries, empty_dimension, members_by_dimension, merge_dimension, replay_members
@@ -227,3 +228,12 @@ def test_exact_copies_are_counted_after_the_shuffle(spark):
 def test_grains_are_reduced_after_the_shuffle(spark):
     plan = _plan(keep_greatest(_raw(spark, [("b", "d", "m", 1, 1, "DT20230101")] * 2), GRAIN_IDS, ["Revenue", "Units_Sold"]))
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_more_sales_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    fact = spark.createDataFrame([(i, 1, float(i), i % 50, 1, 1, 1) for i in range(100)], FACT_SCHEMA)
+    usual = _sorted(repair_fact(fact))
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 5)
+    assert repair_fact(fact).rdd.getNumPartitions() == 20
+    assert _sorted(repair_fact(fact)) == usual
+    assert len(usual) == 50
