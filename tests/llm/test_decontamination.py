@@ -1,6 +1,8 @@
 import random
 
-from starling.llm.decontamination import common_subsequence, find_leaks
+import numpy as np
+
+from starling.llm.decontamination import common_subsequence, find_leaks, stretch_sums
 
 
 def test_common_subsequence_equals_dynamic_programme():
@@ -14,6 +16,16 @@ def test_common_subsequence_equals_dynamic_programme():
         assert common_subsequence(a, b) == best[-1][-1]
 
 
+def test_stretches_of_any_length_are_summed():
+    rng = np.random.default_rng(1)
+    rows = rng.integers(0, 100, (50, 3)).astype(np.float32)
+    for lengths in ([1], [3, 1, 16], [17, 2, 1000, 1, 300]):
+        index = rng.integers(0, 50, sum(lengths))
+        firsts = np.cumsum(lengths) - lengths
+        assert (stretch_sums(rows, index, firsts) == np.add.reduceat(rows[index], firsts)).all()
+    assert stretch_sums(rows, np.zeros(0, dtype=int), np.zeros(0, dtype=int)).shape == (0, 3)
+
+
 def test_a_text_copied_to_a_third_of_all_documents(spark, prose):
     items = [(i, prose(50 + i, 40, 3000)) for i in range(3)]
     docs = []
