@@ -45,7 +45,7 @@ def test_words_encode_as_in_whole_texts(tokenizer_path):
         encoder = ByteLevelEncoder(f.read())
     library = Tokenizer.from_file(tokenizer_path)
     marks = ["a<|endoftext|>b", "<|endoftext|>", "a <|endoftext|> b  <|endoftext|>\n", "<|endoftext|><|endoftext|> x<|endoftext"]
-    texts = [*ODD, *marks, "it's  'll x", "a \n b", "\x1c \x85 x  y", "x 　y", *made_up_texts(1500)]
+    texts = [*ODD, *marks, "it's  'll x", "a \n b", "a\0b \0 c", "a b\n", "a\n b", " a b", "\x1c \x85 x  y", "x 　y", *made_up_texts(1500)]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
     library.encode_special_tokens = True
