@@ -2,9 +2,10 @@ import itertools
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from starling.llm.language import ANY_CHARACTER, Segmentations, identify, learn
+from starling.llm.language import ANY_CHARACTER, ROWS_AT_ONCE, Segmentations, identified, identify, learn
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,14 @@ def test_sums_equal_enumerated_segmentations():
     assert np.allclose(got, expected, rtol=1e-4)
 
 
+def test_whole_texts_go_out_in_small_parts():
+    rows = pd.DataFrame({"id": range(2 * ROWS_AT_ONCE + 1), "text": "ab ba"})
+    parts = list(identified([rows], ["a", "b", "ab"], (["x", "y"], np.full((3, 2), 0.3)), "text", "lang", "score"))
+    assert max(map(len, parts)) == ROWS_AT_ONCE
+    assert pd.concat(parts)["id"].tolist() == rows["id"].tolist()
+    assert set(parts[-1]["lang"]) == {"x"} and np.allclose(parts[-1]["score"], 0.5)
+
+
 def test_a_long_word_scores_as_one_sum():
     rng = np.random.default_rng(2)
     own = Segmentations(["a", "b", "ab", "ba", "aba", "abbab"])
