@@ -49,6 +49,16 @@ def test_a_load_that_never_gets_its_turn_changes_nothing(spark, tmp_path):
     assert len(_rows(Star.at(spark, root).fact())) == len(FIRST + EARLY + LATE)
 
 
+def test_an_overtaken_load_merges_only_once(spark, tmp_path, monkeypatch):
+    root, merges = str(tmp_path / "star"), []
+    Star.at(spark, root).refresh(_feed(spark, FIRST))
+    loads = [Load(spark, root, _feed(spark, rows)) for rows in (EARLY, LATE)]
+    merge = Star.merge_dimensions
+    monkeypatch.setattr(Star, "merge_dimensions", lambda star, rows: merges.append(star) or merge(star, rows))
+    assert [load.finish() for load in loads] == [1, 2]
+    assert len(merges) == 2
+
+
 def test_loads_in_threads(spark, tmp_path):
     root = str(tmp_path / "star")
     Star.at(spark, root).refresh(_feed(spark, FIRST))
