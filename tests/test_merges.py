@@ -218,6 +218,8 @@ def test_members_are_picked_without_sorting_the_rows(spark):
     for batch in (None, F.col("Date_ID")):
         plan = _plan(distinct_entries(rows, DIMENSIONS, batch))
         assert "HashAggregate" in plan and "SortAggregate" not in plan
+        # No row is multiplied to make an entry for each dimension.
+        assert "Generate" not in plan and "Expand" not in plan
 
 
 def test_exact_copies_are_counted_after_the_shuffle(spark):
